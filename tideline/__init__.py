@@ -12,3 +12,12 @@ Modules:
 """
 
 __all__ = ["session"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions shipped to Python workers (pandas UDFs, applyInPandas scans) are
+# serialized with their code, so executors need no installed copy of the
+# package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -16,7 +16,8 @@ computes the same running values in three steps:
    of the earlier buckets.
 
 Only associative aggregates are accepted (sum, count, min, max, first value,
-and max over structs for arg-max with tie-breaks). With one bucket the plan
+max over structs for arg-max with tie-breaks, and set union for columns with
+a small value domain). With one bucket the plan
 is a single window, as a user would write it.
 """
 
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 
-KINDS = ("sum", "count", "min", "max", "first")
+KINDS = ("sum", "count", "min", "max", "first", "union")
 
 
 def _col(c: str | Column) -> Column:
@@ -93,6 +94,8 @@ def _partial(kind: str, c: Column, order: list[Column]) -> Column:
         return F.max(c)
     if kind == "first":
         return F.min_by(c, F.struct(*order))
+    if kind == "union":
+        return F.collect_set(c)
     raise ValueError(f"unsupported running aggregate {kind!r}; use one of {KINDS}")
 
 
@@ -107,6 +110,8 @@ def _window_agg(kind: str, c: Column, w) -> Column:
         return F.max(c).over(w)
     if kind == "first":
         return F.first(c, ignorenulls=False).over(w)
+    if kind == "union":
+        return F.collect_set(c).over(w)
     raise ValueError(kind)
 
 
@@ -119,6 +124,8 @@ def _prefix_of_partials(kind: str, c: Column, w) -> Column:
         return F.max(c).over(w)
     if kind == "first":
         return F.first(c, ignorenulls=False).over(w)
+    if kind == "union":
+        return F.array_distinct(F.flatten(F.collect_list(c).over(w)))
     raise ValueError(kind)
 
 
@@ -134,6 +141,8 @@ def _combine(kind: str, before: Column, within: Column, has_before: Column) -> C
         return F.greatest(before, within)
     if kind == "first":
         return F.when(has_before, before).otherwise(within)
+    if kind == "union":
+        return F.when(before.isNull(), within).otherwise(F.array_union(before, within))
     raise ValueError(kind)
 
 
