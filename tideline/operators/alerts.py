@@ -36,16 +36,21 @@ def event_timers(df: DataFrame, keys: Sequence[str], ts: str, condition, delay:
 
 def _rising_scan(delay: int, ts: str, keys: Sequence[str]):
     def scan(pdf: pd.DataFrame) -> pd.DataFrame:
-        times = pdf[ts].sort_values(kind="stable").tolist()
-        nxt = pdf["_next_first"].iloc[0]
-        deadline = times[0] + delay
+        pdf = pdf.sort_values(["_run", ts], kind="stable")
+        runs = pdf["_run"].to_numpy()
+        times = pdf[ts].to_numpy()
+        nexts = pdf["_next_first"].to_numpy(dtype="float64", na_value=float("nan"))
         fired = []
-        for t in times[1:]:
-            if t > deadline:
+        deadline = None
+        for i in range(len(times)):
+            if i == 0 or runs[i] != runs[i - 1]:
+                deadline = int(times[i]) + delay
+            elif times[i] > deadline:
+                fired.append(deadline)
+                deadline = int(times[i]) + delay
+            last_of_run = i == len(times) - 1 or runs[i + 1] != runs[i]
+            if last_of_run and (nexts[i] != nexts[i] or nexts[i] > deadline):
                 fired.append(deadline)
-                deadline = t + delay
-        if nxt is None or pd.isna(nxt) or nxt > deadline:
-            fired.append(deadline)
         out = {k: pd.Series([pdf[k].iloc[0]] * len(fired), dtype=pdf[k].dtype) for k in keys}
         out["alert_ts"] = pd.Series(fired, dtype="int64")
         return pd.DataFrame(out)
@@ -53,15 +58,17 @@ def _rising_scan(delay: int, ts: str, keys: Sequence[str]):
 
 
 def rising_alerts(df: DataFrame, keys: Sequence[str], ts: str, seq: str, value: str,
-                  delay: int) -> DataFrame:
+                  delay: int, runs_per_group: int = 2048) -> DataFrame:
     """Alert when a key's value has not dropped for ``delay`` since a timer was set.
 
     Rows run in ``(ts, seq)`` order; null values are skipped. The first row
     sets a deadline ``ts + delay``; a strict drop sets it again from the
     dropping row; a row arriving after the deadline fires it and sets a new
     one; a deadline left at the end fires. Drops cut a key into runs (an
-    associative scan), and each run is then walked in ``applyInPandas`` with
-    the first time of the next run, so no task holds more than one run.
+    associative scan). Runs are independent once each knows the first time
+    of the next run, so ``runs_per_group`` consecutive runs are walked
+    together in one ``applyInPandas`` call; a hot key is spread over many
+    groups and a group never holds more than that many runs.
     """
     keys = list(keys)
     rows = df.where(F.col(value).isNotNull()).select(*keys, ts, seq, value)
@@ -72,7 +79,8 @@ def rising_alerts(df: DataFrame, keys: Sequence[str], ts: str, seq: str, value:
     firsts = runs.groupBy(*keys, "_run").agg(F.min(ts).alias("_first"))
     nexts = prefix.next_row(firsts, keys, ["_run"], ["_first"], name="_nx")
     nexts = nexts.select(*keys, "_run", F.col("_nx")["_first"].alias("_next_first"))
-    staged = runs.select(*keys, "_run", ts).join(nexts, [*keys, "_run"], "left")
+    staged = (runs.select(*keys, "_run", ts).join(nexts, [*keys, "_run"], "left")
+              .withColumn("_grp", F.floor(F.col("_run") / F.lit(runs_per_group))))
     key_fields = [f for f in df.schema.fields if f.name in keys]
     schema = T.StructType(key_fields + [T.StructField("alert_ts", T.LongType(), False)])
-    return staged.groupBy(*keys, "_run").applyInPandas(_rising_scan(delay, ts, keys), schema)
+    return staged.groupBy(*keys, "_grp").applyInPandas(_rising_scan(delay, ts, keys), schema)

@@ -29,7 +29,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ROWS_PER_BUCKET = 2_000_000
+DEFAULT_ROWS_PER_BUCKET = 500_000
+# Upper bound on the number of ranges; beyond it ranges grow instead, which
+# keeps the quantile sketch and the per-range prefix table bounded.
+MAX_BUCKETS = 100_000
 
 KINDS = ("sum", "count", "min", "max", "first", "union")
 
@@ -48,7 +51,7 @@ def global_buckets(df: DataFrame, order_col: str, rows_per_bucket: int,
     """
     src = (sample if sample is not None else df).select(order_col)
     n = src.count()
-    nb = max(1, math.ceil(n / rows_per_bucket))
+    nb = min(MAX_BUCKETS, max(1, math.ceil(n / rows_per_bucket)))
     if nb == 1:
         return df.withColumn("_gb", F.lit(0)), 1
     probs = [i / nb for i in range(1, nb)]
