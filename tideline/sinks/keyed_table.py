@@ -61,17 +61,23 @@ def current(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def upsert(spark: SparkSession, root: str, updates: DataFrame, keys: Sequence[str],
-           order: Sequence[str] | None = None, update_cols: Sequence[str] | None = None) -> int:
+           order: Sequence[str] | None = None, update_cols: Sequence[str] | None = None,
+           version: int | None = None) -> int:
     """Merge ``updates`` into the keyed table at ``root``; returns the new version number.
 
     With ``order``, updates are first reduced to the latest row per key.
     With ``update_cols``, an existing key keeps its other columns and only
     ``update_cols`` change (insert-or-update); otherwise the whole row is
-    replaced.
+    replaced. With ``version`` (a micro-batch id), the merge starts from the
+    latest version below it and writes exactly that version, so a batch
+    that is run again after a failure produces the same table.
     """
     keys = list(keys)
     new = latest_per_key(updates, keys, order) if order else updates
-    old = current(spark, root)
+    vs = _versions(spark, root)
+    if version is not None:
+        vs = [v for v in vs if v < version]
+    old = (spark.read.parquet(os.path.join(root, f"{VERSION_PREFIX}{vs[-1]}")) if vs else None)
     if old is None:
         merged = new
     elif update_cols:
@@ -84,8 +90,8 @@ def upsert(spark: SparkSession, root: str, updates: DataFrame, keys: Sequence[st
             *[F.when(in_new, F.col(f"n.{c}")).otherwise(F.col(f"o.{c}")).alias(c) for c in update_cols])
     else:
         merged = old.join(new.select(*keys), keys, "left_anti").unionByName(new)
-    vs = _versions(spark, root)
-    version = (vs[-1] + 1) if vs else 0
+    if version is None:
+        version = (vs[-1] + 1) if vs else 0
     merged.write.mode("overwrite").parquet(os.path.join(root, f"{VERSION_PREFIX}{version}"))
     return version
 
