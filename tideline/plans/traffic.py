@@ -359,3 +359,37 @@ UNION ALL SELECT 'ad_click', seq, user_id, make_timestamp(ts * 1000000) FROM ad_
 UNION ALL SELECT 'login', seq, user_id, make_timestamp(ts * 1000000) FROM login_log
 UNION ALL SELECT 'marketing', seq, user_id, make_timestamp(ts * 1000) FROM marketing_log
 """
+
+
+# ------------------------------------------------------ SQL into a keyed table
+
+HOT_ITEMS_BY_SQL = """
+WITH pv AS (SELECT seq, item_id, et FROM {source}
+            WHERE behavior = 'pv' AND ts IS NOT NULL GROUP BY seq, item_id, et),
+c AS (SELECT w.end AS w_end, item_id, count(*) AS item_count
+      FROM (SELECT window(et, '2 hours', '1 hour') AS w, item_id FROM pv) GROUP BY w, item_id)
+SELECT w_end, rk, item_id, item_count FROM (
+  SELECT *, row_number() OVER (PARTITION BY w_end ORDER BY item_count DESC, item_id) AS rk FROM c)
+WHERE rk <= 3
+"""
+
+
+def hot_items_to_keyed_table(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Hot items as SQL over a declared source, upserted into a table keyed by (w_end, rk).
+
+    The source is the behaviour log with its declared schema and a computed
+    event time. Each result row replaces the row with the same key, so
+    running the job again (here: twice) leaves the table unchanged.
+    """
+    from ..session import scratch_path
+    from ..sinks import keyed_table
+
+    root = root or scratch_path(spark, "hot-items-table")
+    source = read_table(spark, base_dir, "behavior_log").withColumn("et", event_time("ts"))
+    result = spark.sql(HOT_ITEMS_BY_SQL, source=source)
+    for _ in range(2):
+        keyed_table.upsert(spark, root, result, ["w_end", "rk"])
+    return keyed_table.current(spark, root).select("w_end", "rk", "item_id", "item_count")
+
+
+HOT_ITEMS_TO_KEYED_TABLE_SQL = HOT_ITEMS_SQL
