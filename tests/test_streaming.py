@@ -83,6 +83,20 @@ def test_word_count_exactly_once_after_restart(spark, base, tmp_path):
     _same(jobs.word_counts_from_records(spark, sink), words.word_count_frame(df))
 
 
+def test_word_count_batches_exactly_once_after_restart(spark, base, tmp_path):
+    df = read_table(spark, base, "text_lines")
+    parts = _split_files(spark, df, "line_id", str(tmp_path / "parts"), 3)
+    src, sink, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    state = str(tmp_path / "state")
+    _stage(parts, 1, src)
+    jobs.word_count_records_batches(_stream(spark, "text_lines", src), sink, state, ckpt)
+    _stage(parts, 3, src)
+    jobs.word_count_records_batches(_stream(spark, "text_lines", src), sink, state, ckpt)
+    recs = spark.read.parquet(sink)
+    assert recs.groupBy("value").count().where("count > 1").count() == 0
+    _same(jobs.word_counts_from_records(spark, sink), words.word_count_frame(df))
+
+
 def test_word_count_stream(spark, base, tmp_path):
     df = read_table(spark, base, "text_lines")
     parts = _split_files(spark, df, "line_id", str(tmp_path / "parts"), 3)

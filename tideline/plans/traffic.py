@@ -293,28 +293,22 @@ def validate_behavior(behavior: DataFrame) -> DataFrame:
               F.lit("bad_behavior")))
 
 
-def clean_behavior_events(checked: DataFrame) -> DataFrame:
-    """Valid rows, one per ``seq``, with UTC event time and date."""
-    return one_per_seq(checked.where(F.col("reason").isNull())).select(
-        "seq", "user_id", "item_id", "category_id", "behavior",
-        event_time("ts").alias("et"), utc_date("ts").alias("event_date"))
+def ingest_behavior_log(behavior: DataFrame, out_path: str) -> tuple[str, str]:
+    """Write the clean table (partitioned by ``event_date``) and the quarantine in one pass.
 
-
-def quarantined_behavior_events(checked: DataFrame) -> DataFrame:
-    """Invalid rows, one per ``seq``, with the reason they were rejected."""
-    return one_per_seq(checked.where(F.col("reason").isNotNull()))
-
-
-def ingest_behavior_log(behavior: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Write the clean table (partitioned by ``event_date``) and the quarantine.
-
-    Both writes overwrite their target, so a rerun over the same input leaves
-    both outputs unchanged.
+    Copies are dropped once (one shuffle on ``seq``), then every delivery is
+    written under ``outcome=clean`` or ``outcome=quarantine``. The write
+    overwrites its target, so a rerun over the same input leaves both
+    outputs unchanged. Returns the clean and quarantine folders.
     """
-    checked = validate_behavior(behavior)
-    (clean_behavior_events(checked).write.mode("overwrite")
-     .partitionBy("event_date").parquet(clean_path))
-    quarantined_behavior_events(checked).write.mode("overwrite").parquet(quarantine_path)
+    checked = validate_behavior(one_per_seq(behavior))
+    rows = checked.select(
+        "seq", "user_id", "item_id", "category_id", "behavior", "ts", "reason",
+        event_time("ts").alias("et"), utc_date("ts").alias("event_date"),
+        F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine")).alias("outcome"))
+    (rows.sortWithinPartitions("outcome", "event_date").write.mode("overwrite")
+     .partitionBy("outcome", "event_date").parquet(out_path))
+    return f"{out_path}/outcome=clean", f"{out_path}/outcome=quarantine"
 
 
 def behavior_log_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -324,9 +318,8 @@ def behavior_log_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     from ..session import scratch_path
 
-    out = scratch_path(spark, "behavior-ingest")
-    clean, quarantine = f"{out}/clean", f"{out}/quarantine"
-    ingest_behavior_log(read_table(spark, base_dir, "behavior_log"), clean, quarantine)
+    clean, _ = ingest_behavior_log(read_table(spark, base_dir, "behavior_log"),
+                                   scratch_path(spark, "behavior-ingest"))
     return spark.read.parquet(clean).select(
         "seq", "user_id", "item_id", "category_id", "behavior", "et", "event_date")
 
@@ -379,7 +372,7 @@ def hot_items_to_keyed_table(spark: SparkSession, base_dir: str, root: str | Non
 
     The source is the behaviour log with its declared schema and a computed
     event time. Each result row replaces the row with the same key, so
-    running the job again (here: twice) leaves the table unchanged.
+    running the job again leaves the table unchanged.
     """
     from ..session import scratch_path
     from ..sinks import keyed_table
@@ -387,8 +380,7 @@ def hot_items_to_keyed_table(spark: SparkSession, base_dir: str, root: str | Non
     root = root or scratch_path(spark, "hot-items-table")
     source = read_table(spark, base_dir, "behavior_log").withColumn("et", event_time("ts"))
     result = spark.sql(HOT_ITEMS_BY_SQL, source=source)
-    for _ in range(2):
-        keyed_table.upsert(spark, root, result, ["w_end", "rk"])
+    keyed_table.upsert(spark, root, result, ["w_end", "rk"])
     return keyed_table.current(spark, root).select("w_end", "rk", "item_id", "item_count")
 
 

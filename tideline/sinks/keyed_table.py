@@ -60,6 +60,12 @@ def current(spark: SparkSession, root: str) -> DataFrame | None:
     return spark.read.parquet(os.path.join(root, f"{VERSION_PREFIX}{vs[-1]}"))
 
 
+def before(spark: SparkSession, root: str, version: int) -> DataFrame | None:
+    """The content as of the latest version below ``version`` (None when there is none)."""
+    vs = [v for v in _versions(spark, root) if v < version]
+    return spark.read.parquet(os.path.join(root, f"{VERSION_PREFIX}{vs[-1]}")) if vs else None
+
+
 def upsert(spark: SparkSession, root: str, updates: DataFrame, keys: Sequence[str],
            order: Sequence[str] | None = None, update_cols: Sequence[str] | None = None,
            version: int | None = None) -> int:

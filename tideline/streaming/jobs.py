@@ -123,6 +123,41 @@ def word_count_records_stream(lines: DataFrame, sink_path: str, checkpoint: str)
     return run_available(writer, checkpoint)
 
 
+def word_count_records_batches(lines: DataFrame, sink_path: str, state_root: str,
+                               checkpoint: str) -> StreamingQuery:
+    """The same records as :func:`word_count_records_stream`, with JVM-side state.
+
+    Each micro-batch numbers its word occurrences in line order (a
+    skew-safe running count per word), adds the counts reached before the
+    batch (a keyed table versioned by batch id), writes its records to its
+    own folder and then the new counts as the next version. A batch that
+    runs again after a failure starts from the same earlier version and
+    overwrites its own folder with the same records, so every
+    ``(word, count)`` is published exactly once.
+    """
+    from ..operators import prefix
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        occ = batch.select("line_id", F.posexplode(words_of("line")).alias("_p", "word")).select(
+            "line_id", (F.col("_p") + 1).cast("int").alias("pos"), "word")
+        numbered = prefix.running(occ, ["word"], ["line_id", "pos"], {"_k": ("count", F.lit(1))})
+        seen = keyed_table.before(spark, state_root, batch_id)
+        if seen is not None:
+            numbered = numbered.join(seen.withColumnRenamed("n", "_seen"), "word", "left")
+        else:
+            numbered = numbered.withColumn("_seen", F.lit(None).cast("long"))
+        counted = numbered.withColumn("_n", F.coalesce("_seen", F.lit(0)) + F.col("_k"))
+        records = counted.select(F.col("word").alias("key"),
+                                 F.concat_ws("_", "word", F.col("_n").cast("string")).alias("value"),
+                                 "line_id", "pos")
+        records.write.mode("overwrite").parquet(f"{sink_path}/batch={batch_id}")
+        totals = counted.groupBy("word").agg(F.max("_n").alias("n"))
+        keyed_table.upsert(spark, state_root, totals, ["word"], version=batch_id)
+
+    return run_available(lines.writeStream.foreachBatch(per_batch), checkpoint)
+
+
 def word_counts_from_records(spark: SparkSession, sink_path: str) -> DataFrame:
     """Read the published records back (committed files only) and keep each word's largest count."""
     recs = spark.read.parquet(sink_path)
