@@ -129,3 +129,20 @@ def test_interval_join_stream(spark, base, tmp_path):
     jobs.receipt_interval_join_stream(_stream(spark, "order_log", so), _stream(spark, "receipt_log", sr),
                                       sink, str(tmp_path / "ck"))
     _same(spark.read.parquet(sink), orders.receipt_interval_join(spark, base))
+
+
+def test_event_time_timers_stream(spark, base, tmp_path):
+    from tideline.plans import sensors
+    from tideline.streaming import timers
+
+    df = read_table(spark, base, "sensor_reading")
+    parts = _split_files(spark, df, "seq", str(tmp_path / "parts"), 2)
+    src = str(tmp_path / "in")
+    _stage(parts, 2, src)
+    last = df.agg(F.max("ts")).collect()[0][0]
+    timers.closing_row(spark, last + 10 * 86_400_000).coalesce(1).write.parquet(str(tmp_path / "end"))
+    _stage([str(tmp_path / "end")], 1, src)
+    sink = str(tmp_path / "alerts")
+    timers.level_timer_alerts(_stream(spark, "sensor_reading", src), sink, str(tmp_path / "ck"))
+    got = spark.read.parquet(sink).where("id != '__end__'")
+    _same(got, sensors.event_timer_alert(spark, base))
