@@ -14,9 +14,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tideline.operators import prefix
+
 # Largest control table that is shipped to every task.
 MAX_BROADCAST_ROWS = 100_000
 
@@ -47,12 +49,13 @@ def validity_ranges(control: DataFrame, t: str, seq: str) -> DataFrame:
 
     Rows are ordered by ``(t, seq)``; a row is replaced by the next one, so of
     two rows at the same time the lower ``seq`` is in force for no time at
-    all. The last row has no end. The window runs over the whole control
-    table, which callers bound with :data:`MAX_BROADCAST_ROWS`.
+    all. The last row has no end. The next row comes from the range-split
+    scan in :mod:`prefix`, so a large control table is not pulled into one
+    task.
     """
-    w = Window.orderBy(F.col(t), F.col(seq))
-    return (control.withColumn("valid_from", F.col(t))
-            .withColumn("valid_to", F.lead(t).over(w)))
+    nxt = prefix.next_row(control, [], [t, seq], [t], name="_next_ctl")
+    return (nxt.withColumn("valid_from", F.col(t))
+            .withColumn("valid_to", F.col("_next_ctl")[t]).drop("_next_ctl"))
 
 
 def as_of_join(df: DataFrame, control: DataFrame, t: str, ct: str, cseq: str,
