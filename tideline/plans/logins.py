@@ -398,3 +398,61 @@ FROM fl a JOIN fl b ON b.user_id = a.user_id AND b.q = a.q + 1
           JOIN fl c ON c.user_id = a.user_id AND c.q = a.q + 2
 WHERE (a.q - 1) % 3 = 0
 """
+
+
+# ------------------------------------------------------------ fail bursts
+
+def login_fail_burst_sessions(spark: SparkSession, base_dir: str, gap: int = 10) -> DataFrame:
+    """Bursts of failed logins per user and the success that ends each, if any.
+
+    A burst is a session of a user's ``fail`` rows in event time: a fail at
+    most ``gap`` seconds after the previous one continues it. Bursts of at
+    least two fails are reported with their first and last fail, the count,
+    and the user's next ``success`` after the last fail (by ``(ts, seq)``)
+    when it comes within ``gap`` seconds; else the success columns are null.
+    Rows without ``ts`` cannot be placed in time and are left out.
+
+    Both steps are range-split scans (next success, running session number),
+    so a user with a very long burst is not gathered into one task, and the
+    per-burst aggregates combine before the shuffle.
+    """
+    from ..operators import prefix, windows
+
+    rows = login_rows(spark, base_dir).where(F.col("ts").isNotNull())
+    marked = prefix.next_row(rows.where(F.col("is_fail") | F.col("is_success")), KEY, ET_ORDER,
+                             FIELDS, name="next_ok", where=F.col("is_success"))
+    fails = marked.where("is_fail")
+    bursts = windows.sessionize(fails, KEY, "ts", "seq", F.col("ts") + F.lit(gap), name="burst")
+    agg = bursts.groupBy(*KEY, "burst").agg(
+        F.min(F.struct("ts", "seq")).alias("first"),
+        F.max(F.struct("ts", "seq", "next_ok")).alias("last"),
+        F.count(F.lit(1)).alias("n_fails"))
+    ok = F.col("last.next_ok")
+    ends = ok.isNotNull() & (ok["ts"] <= F.col("last.ts") + F.lit(gap))
+    return agg.where(F.col("n_fails") >= 2).select(
+        *KEY,
+        F.col("first.seq").alias("first_seq"), F.col("first.ts").alias("first_ts"),
+        F.col("last.seq").alias("last_seq"), F.col("last.ts").alias("last_ts"),
+        F.col("n_fails"),
+        F.when(ends, ok["seq"]).alias("success_seq"), F.when(ends, ok["ts"]).alias("success_ts"))
+
+
+LOGIN_FAIL_BURST_SESSIONS_SQL = """
+WITH f AS (SELECT user_id, seq, ts,
+                  lag(ts) OVER (PARTITION BY user_id ORDER BY ts, seq) AS pts
+           FROM login_log WHERE event_type = 'fail' AND ts IS NOT NULL),
+b AS (SELECT *, sum(CASE WHEN pts IS NULL OR ts > pts + 10 THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY user_id ORDER BY ts, seq) AS burst FROM f),
+g AS (SELECT user_id, burst, arg_min(seq, (ts, seq)) AS first_seq, min(ts) AS first_ts,
+             arg_max(seq, (ts, seq)) AS last_seq, max(ts) AS last_ts, count(*) AS n_fails
+      FROM b GROUP BY user_id, burst HAVING count(*) >= 2),
+s AS (SELECT g.user_id, g.burst, arg_min(x.seq, (x.ts, x.seq)) AS success_seq,
+             min(x.ts) AS success_ts
+      FROM g JOIN login_log x ON x.user_id = g.user_id AND x.event_type = 'success'
+           AND x.ts IS NOT NULL AND (x.ts > g.last_ts OR (x.ts = g.last_ts AND x.seq > g.last_seq))
+      GROUP BY g.user_id, g.burst)
+SELECT g.user_id, first_seq, first_ts, last_seq, last_ts, n_fails,
+       CASE WHEN success_ts <= last_ts + 10 THEN success_seq END AS success_seq,
+       CASE WHEN success_ts <= last_ts + 10 THEN success_ts END AS success_ts
+FROM g LEFT JOIN s ON s.user_id = g.user_id AND s.burst = g.burst
+"""

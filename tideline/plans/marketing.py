@@ -49,3 +49,38 @@ SELECT user_id, coalesce(list(behavior ORDER BY seq) FILTER (WHERE behavior IS N
        CAST(count(behavior) AS INTEGER) AS n
 FROM marketing_log GROUP BY user_id
 """
+
+
+# ------------------------------------------------------------ net installs
+
+def hourly_channel_installs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Installs, uninstalls and net installs per channel and UTC hour (an app-store funnel).
+
+    Channels are counted exactly as given (case and spaces matter; null is
+    a channel of its own). Only hours with an install or uninstall on the
+    channel appear. A plain keyed count that combines before the shuffle.
+    """
+    from ..functions.time import MILLI, event_time, floor_to
+
+    hour = 3_600_000
+    m = read_table(spark, base_dir, "marketing_log").where(
+        F.col("behavior").isin("install", "uninstall") & F.col("ts").isNotNull())
+    agg = m.groupBy("channel", floor_to("ts", hour).alias("_h")).agg(
+        F.count(F.when(F.col("behavior") == "install", 1)).alias("installs"),
+        F.count(F.when(F.col("behavior") == "uninstall", 1)).alias("uninstalls"))
+    return agg.select("channel", event_time("_h", MILLI).alias("w_start"),
+                      event_time(F.col("_h") + F.lit(hour), MILLI).alias("w_end"),
+                      "installs", "uninstalls",
+                      (F.col("installs") - F.col("uninstalls")).alias("net_installs"))
+
+
+HOURLY_CHANNEL_INSTALLS_SQL = """
+SELECT channel, make_timestamp((ts - ts % 3600000) * 1000) AS w_start,
+       make_timestamp((ts - ts % 3600000 + 3600000) * 1000) AS w_end,
+       count(*) FILTER (WHERE behavior = 'install') AS installs,
+       count(*) FILTER (WHERE behavior = 'uninstall') AS uninstalls,
+       count(*) FILTER (WHERE behavior = 'install') - count(*) FILTER (WHERE behavior = 'uninstall')
+         AS net_installs
+FROM marketing_log WHERE behavior IN ('install', 'uninstall') AND ts IS NOT NULL
+GROUP BY channel, ts - ts % 3600000
+"""
