@@ -53,6 +53,18 @@ def test_buckets_do_not_change_results(readings, keys, order, exclusive):
     assert _collect(one, cols) == _collect(many, cols)
 
 
+def test_capped_range_count_keeps_results_and_bounds_hot_table(readings, monkeypatch):
+    # With at most 4 ranges, each range holds about 150 rows, not 5; keys
+    # above that size count as hot, so the hot-key table stays within 4 rows.
+    monkeypatch.setattr(prefix, "MAX_BUCKETS", 4)
+    staged, nb, per_bucket = prefix.global_buckets(readings, "seq", 5)
+    assert nb <= 4 and per_bucket == 150
+    cols = list(specs())
+    one = prefix.running(readings, ["id"], ["ts", "seq"], specs())
+    capped = prefix.running(readings, ["id"], ["ts", "seq"], specs(), rows_per_bucket=5)
+    assert _collect(one, cols) == _collect(capped, cols)
+
+
 def test_running_sum_matches_brute_force(readings):
     got = _collect(prefix.running(readings, ["id"], ["seq"], {"s": ("sum", F.col("vc"))},
                                   rows_per_bucket=50), ["s"])

@@ -42,22 +42,25 @@ def _col(c: str | Column) -> Column:
 
 
 def global_buckets(df: DataFrame, order_col: str, rows_per_bucket: int,
-                   sample: DataFrame | None = None) -> tuple[DataFrame, int]:
+                   sample: DataFrame | None = None) -> tuple[DataFrame, int, int]:
     """Add ``_gb``: the quantile range of ``order_col`` each row falls in.
 
-    Returns the frame and the number of buckets. Rows with equal
-    ``order_col`` always share a bucket. ``sample`` is the frame used to size
-    and cut the ranges (defaults to ``df``); only its ``order_col`` is read.
+    Returns the frame, the number of buckets and the rows per bucket
+    actually used: above :data:`MAX_BUCKETS` ranges, ranges grow beyond
+    ``rows_per_bucket``. Rows with equal ``order_col`` always share a
+    bucket. ``sample`` is the frame used to size and cut the ranges
+    (defaults to ``df``); only its ``order_col`` is read.
     """
     src = (sample if sample is not None else df).select(order_col)
     n = src.count()
     nb = min(MAX_BUCKETS, max(1, math.ceil(n / rows_per_bucket)))
+    per_bucket = max(rows_per_bucket, math.ceil(n / nb))
     if nb == 1:
-        return df.withColumn("_gb", F.lit(0)), 1
+        return df.withColumn("_gb", F.lit(0)), 1, per_bucket
     probs = [i / nb for i in range(1, nb)]
     cuts = sorted(set(src.approxQuantile(order_col, probs, 0.25 / nb)))
     if not cuts:
-        return df.withColumn("_gb", F.lit(0)), 1
+        return df.withColumn("_gb", F.lit(0)), 1, per_bucket
     from pyspark.ml.feature import Bucketizer
 
     splits = [-math.inf] + [float(c) for c in cuts] + [math.inf]
@@ -65,7 +68,7 @@ def global_buckets(df: DataFrame, order_col: str, rows_per_bucket: int,
     out = Bucketizer(splits=splits, inputCol=tmp, outputCol="_gbd", handleInvalid="keep") \
         .transform(df.withColumn(tmp, F.col(order_col).cast("double")))
     out = out.withColumn("_gb", F.col("_gbd").cast("int")).drop("_gbd", tmp)
-    return out, len(splits) - 1
+    return out, len(splits) - 1, per_bucket
 
 
 def key_buckets(df: DataFrame, keys: Sequence[str], nb: int,
@@ -73,8 +76,9 @@ def key_buckets(df: DataFrame, keys: Sequence[str], nb: int,
     """Add ``_kb``: the bucket of a row within its key (needs ``_gb``).
 
     Keys with more rows than ``rows_per_bucket`` are spread over
-    ``ceil(n / rows_per_bucket)`` consecutive ranges of ``_gb``. The table of
-    such keys has at most ``nb`` rows, so broadcasting it is bounded.
+    ``ceil(n / rows_per_bucket)`` consecutive ranges of ``_gb``. Given the
+    rows per bucket that :func:`global_buckets` used, the table of such keys
+    has at most ``nb`` rows, so broadcasting it is bounded.
     """
     if nb == 1 or not keys:
         return df.withColumn("_kb", F.col("_gb"))
@@ -162,8 +166,8 @@ def running(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     """
     keys = list(keys)
     order_cols = [F.col(o) for o in order]
-    staged, nb = global_buckets(df, order[0], rows_per_bucket)
-    staged = key_buckets(staged, keys, nb, rows_per_bucket)
+    staged, nb, per_bucket = global_buckets(df, order[0], rows_per_bucket)
+    staged = key_buckets(staged, keys, nb, per_bucket)
     end = -1 if exclusive else 0
     w_in = (Window.partitionBy(*keys, "_kb").orderBy(*order_cols)
             .rowsBetween(Window.unboundedPreceding, end))

@@ -51,8 +51,8 @@ def running_top_k(df: DataFrame, keys: Sequence[str], seq: str, value: str, k: i
     descending order and shorter than ``k`` until ``k`` values exist.
     """
     keys = list(keys)
-    staged, nb = prefix.global_buckets(df, seq, rows_per_bucket)
-    staged = prefix.key_buckets(staged, keys, nb, rows_per_bucket)
+    staged, nb, per_bucket = prefix.global_buckets(df, seq, rows_per_bucket)
+    staged = prefix.key_buckets(staged, keys, nb, per_bucket)
     vtype = df.schema[value].dataType
     if nb > 1:
         w_top = Window.partitionBy(*keys, "_kb").orderBy(F.col(value).desc())
