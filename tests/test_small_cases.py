@@ -84,3 +84,40 @@ def test_all_runs_and_every_later(spark):
     pairs = patterns.every_later(df, ["user_id"], ["ts", "seq"], "f", "s", ["seq"])
     assert sorted((r["a_row"]["seq"], r["b_row"]["seq"]) for r in pairs.collect()) == \
         [(1, 2), (1, 5), (3, 5), (4, 5)]
+
+
+def _rising_brute(rows, delay):
+    """Direct replay of the rising-level timer, one sensor at a time."""
+    out = []
+    for sid in sorted({r[1] for r in rows}):
+        seq_rows = sorted((ts, seq, vc) for seq, s, ts, vc in rows if s == sid and vc is not None)
+        deadline, prev = None, None
+        for ts, _, vc in seq_rows:
+            if deadline is not None and deadline < ts:
+                out.append((sid, deadline))
+                deadline = None
+            if deadline is None or vc < prev:
+                deadline = ts + delay
+            prev = vc
+        if deadline is not None:
+            out.append((sid, deadline))
+    return sorted(out)
+
+
+def test_rising_alert_long_runs_match_direct_replay(spark):
+    import random
+
+    rnd = random.Random(3)
+    rows, level, ts = [], 50, 0
+    for i in range(400):
+        sid = "hot" if i % 4 else f"s{i % 3}"
+        ts += rnd.choice([0, 700, 1500, 2600, 6000])
+        level += rnd.choice([0, 0, 1, 2, 3, -1]) if rnd.random() < 0.95 else -10
+        rows.append((i + 1, sid, ts, None if rnd.random() < 0.05 else level))
+    df = _sensors(spark, rows)
+    want = _rising_brute(rows, 5000)
+    for long_rows in (10_000, 4, 1):
+        got = sorted((r["id"], r["alert_ts"]) for r in
+                     alerts.rising_alerts(df, ["id"], "ts", "seq", "vc", 5000, runs_per_group=3,
+                                          long_run_rows=long_rows).collect())
+        assert got == want, long_rows
