@@ -30,8 +30,9 @@ def test_as_of_join_matches_brute_force(spark, limit):
     assert rows == _brute(events, control)
 
 
-def test_validity_ranges_chain(spark):
+@pytest.mark.parametrize("small", [True, False])
+def test_validity_ranges_chain(spark, small):
     ctl = spark.createDataFrame([(10, 1), (10, 2), (30, 3)], "ct long, cseq long")
-    got = sorted(tuple(r) for r in joins.validity_ranges(ctl, "ct", "cseq")
+    got = sorted(tuple(r) for r in joins.validity_ranges(ctl, "ct", "cseq", small=small)
                  .select("cseq", "valid_from", "valid_to").collect())
     assert got == [(1, 10, 10), (2, 10, 30), (3, 30, None)]

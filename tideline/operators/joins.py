@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideline.operators import prefix
@@ -44,15 +44,19 @@ def interval_join(left: DataFrame, right: DataFrame, key: str, lt: str, rt: str,
     return l.join(r, cond, "inner")
 
 
-def validity_ranges(control: DataFrame, t: str, seq: str) -> DataFrame:
+def validity_ranges(control: DataFrame, t: str, seq: str, small: bool = False) -> DataFrame:
     """Give each control row the range ``[valid_from, valid_to)`` in which it is in force.
 
     Rows are ordered by ``(t, seq)``; a row is replaced by the next one, so of
     two rows at the same time the lower ``seq`` is in force for no time at
-    all. The last row has no end. The next row comes from the range-split
-    scan in :mod:`prefix`, so a large control table is not pulled into one
-    task.
+    all. The last row has no end. With ``small`` (the caller has checked the
+    row count) one ordered window does it; otherwise the next row comes from
+    the range-split scan in :mod:`prefix`, so a large control table is not
+    pulled into one task.
     """
+    if small:
+        nxt = F.lead(t).over(Window.orderBy(F.col(t), F.col(seq)))
+        return control.withColumn("valid_from", F.col(t)).withColumn("valid_to", nxt)
     nxt = prefix.next_row(control, [], [t, seq], [t], name="_next_ctl")
     return (nxt.withColumn("valid_from", F.col(t))
             .withColumn("valid_to", F.col("_next_ctl")[t]).drop("_next_ctl"))
@@ -67,13 +71,14 @@ def as_of_join(df: DataFrame, control: DataFrame, t: str, ct: str, cseq: str,
     among those with ``ct <= t``. Control columns are null when none is.
     """
     n = control.count()
-    ranges = validity_ranges(control, ct, cseq).where(
+    small = n <= max_broadcast_rows
+    ranges = validity_ranges(control, ct, cseq, small=small).where(
         F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from")))
     d, c = df.alias("d"), None
     in_force = lambda c_: ((F.col(f"d.{t}") >= F.col(f"{c_}.valid_from"))
                            & (F.col(f"{c_}.valid_to").isNull()
                               | (F.col(f"d.{t}") < F.col(f"{c_}.valid_to"))))
-    if n <= max_broadcast_rows:
+    if small:
         c = F.broadcast(ranges).alias("c")
         return d.join(c, in_force("c"), "left")
     # Large control table: equi-join on time buckets. Each range is copied to
