@@ -1,6 +1,6 @@
 """Fail bursts and net installs on small hand-built logs with known answers."""
 
-from tideline.plans import logins, marketing
+from tideline.plans import ads, logins, marketing
 
 LOGIN = "seq long, user_id long, ip string, event_type string, ts long"
 MARKETING = "seq long, user_id long, behavior string, channel string, ts long"
@@ -50,3 +50,22 @@ def test_net_installs_per_channel_hour(spark, tmp_path):
                  for r in marketing.hourly_channel_installs(spark, base).collect())
     assert got == [("", 0, 3600, 0, 1, -1), ("A", 0, 3600, 1, 0, 1), ("a", 0, 3600, 2, 0, 2),
                    ("a", 3600, 7200, 0, 1, -1)]
+
+
+AD_CLICK = "seq long, user_id long, ad_id long, province string, city string, ts long"
+
+
+def test_top_ads_per_province_hour(spark, tmp_path):
+    rows = [
+        # 'North' spelled three ways is one province; ad 7 and ad 5 tie at two clicks
+        (1, 1, 7, "North", "c", 10), (2, 2, 7, "NORTH ", "c", 20), (3, 3, 5, "north", "c", 30),
+        (4, 4, 5, "North", "c", 40), (5, 5, 9, "North", "c", 50), (6, 6, 8, "North", "c", 60),
+        (7, 7, 8, "North", "c", 70), (8, 8, 8, "North", "c", 3599),
+        # the next hour, a missing province and a click without time
+        (9, 9, 7, "North", "c", 3600), (10, 1, 4, None, "c", 100), (11, 1, 4, "North", "c", None),
+    ]
+    base = _write(spark, tmp_path, "ad_click_log", rows, AD_CLICK)
+    got = sorted(((r["province"] or ""), int(r["w_start"].timestamp()), r["ad_id"], r["clicks"], r["rk"])
+                 for r in ads.province_top_ads(spark, base).collect())
+    assert got == [("", 0, 4, 1, 1), ("north", 0, 5, 2, 2), ("north", 0, 7, 2, 3), ("north", 0, 8, 3, 1),
+                   ("north", 3600, 7, 1, 1)]

@@ -37,3 +37,38 @@ WITH c AS (SELECT user_id, ad_id, CAST(make_timestamp(ts * 1000000) AS DATE) AS
 SELECT user_id, ad_id, click_day, click_count, click_count = 100 AS blacklisted, seq, ts
 FROM c WHERE click_count <= 100
 """
+
+
+# ------------------------------------------------------- regional top ads
+
+def province_top_ads(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
+    """The ``k`` most clicked ads per province and UTC hour.
+
+    Province names are compared trimmed and lower-cased, so spelling
+    variants of one province count together; a missing province is a group
+    of its own. Clicks without ``ts`` have no hour and are left out. Ties in
+    clicks go to the lower ``ad_id``. Counts combine map-side per
+    (province, hour, ad); the group-limited rank then sends at most ``k``
+    rows per task and group to the final stage.
+    """
+    from ..functions.time import SECOND, event_time, floor_to
+
+    hour = 3600
+    clicks = read_table(spark, base_dir, "ad_click_log").where(F.col("ts").isNotNull())
+    counts = clicks.groupBy(F.lower(F.trim("province")).alias("province"),
+                            floor_to("ts", hour).alias("_h"), "ad_id").agg(
+        F.count(F.lit(1)).alias("clicks"))
+    top = ranking.top_n(counts, ["province", "_h"], [F.col("clicks").desc(), F.col("ad_id")], k)
+    return top.select("province", event_time("_h", SECOND).alias("w_start"),
+                      event_time(F.col("_h") + F.lit(hour), SECOND).alias("w_end"),
+                      "ad_id", "clicks", "rk")
+
+
+PROVINCE_TOP_ADS_SQL = """
+WITH c AS (SELECT lower(trim(province)) AS province, ts - ts % 3600 AS h, ad_id, count(*) AS clicks
+           FROM ad_click_log WHERE ts IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY province, h ORDER BY clicks DESC, ad_id) AS rk FROM c)
+SELECT province, make_timestamp(h * 1000000) AS w_start, make_timestamp((h + 3600) * 1000000) AS w_end,
+       ad_id, clicks, rk
+FROM r WHERE rk <= 3
+"""
