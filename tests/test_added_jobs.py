@@ -1,6 +1,6 @@
 """Fail bursts and net installs on small hand-built logs with known answers."""
 
-from tideline.plans import ads, logins, marketing
+from tideline.plans import ads, logins, marketing, orders
 
 LOGIN = "seq long, user_id long, ip string, event_type string, ts long"
 MARKETING = "seq long, user_id long, behavior string, channel string, ts long"
@@ -69,3 +69,28 @@ def test_top_ads_per_province_hour(spark, tmp_path):
                  for r in ads.province_top_ads(spark, base).collect())
     assert got == [("", 0, 4, 1, 1), ("north", 0, 5, 2, 2), ("north", 0, 7, 2, 3), ("north", 0, 8, 3, 1),
                    ("north", 3600, 7, 1, 1)]
+
+
+ORDER = "seq long, order_id long, event_type string, tx_id string, ts long"
+
+
+def test_payment_delay_bands(spark, tmp_path):
+    day = 86_400
+    rows = [
+        (1, 1, "create", None, 0), (2, 1, "pay", "t1", 900),            # exactly 15 minutes
+        (3, 2, "create", None, 10), (4, 2, "pay", "t2", 911),           # just over
+        (5, 3, "create", None, 20), (6, 3, "pay", "t3", 2720),          # exactly 45 minutes
+        (7, 4, "create", None, 30), (8, 4, "pay", "t4", 2731),          # after the timeout
+        (9, 5, "create", None, 40),                                      # never paid
+        (10, 6, "pay", "t6", day + 5), (11, 6, "pay", "t6", day + 6),   # no create, pay sent twice
+        (12, 7, "create", None, 500), (13, 7, "pay", "t7", 400),        # pay before create
+        (14, 8, "create", None, 60), (15, 8, "PAY", "t8", 70),          # PAY does not count
+        (16, 9, "create", None, None), (17, 9, "pay", "t9", 80),        # create without time
+    ]
+    base = _write(spark, tmp_path, "order_log", rows, ORDER)
+    got = sorted((str(r["day"]), r["band"], r["orders"])
+                 for r in orders.order_payment_delay_bands(spark, base).collect())
+    assert got == [("1970-01-01", "15m_to_45m", 2), ("1970-01-01", "after_45m", 1),
+                   ("1970-01-01", "no_create", 1), ("1970-01-01", "pay_before_create", 1),
+                   ("1970-01-01", "unpaid", 2), ("1970-01-01", "within_15m", 1),
+                   ("1970-01-02", "no_create", 1)]

@@ -204,3 +204,46 @@ SELECT k.order_id, k.seq AS pay_seq, k.ts AS pay_ts,
        CASE WHEN t.t0 <= k.ts THEN 'late' ELSE 'orphan' END AS status
 FROM k LEFT JOIN t ON t.order_id = k.order_id WHERE k.kind = 'lone_pay'
 """
+
+
+# ------------------------------------------------------ payment delays
+
+def order_payment_delay_bands(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders per UTC day and payment-delay band, a view of how fast orders get paid.
+
+    Per order the first create and the first pay (by event time) are
+    compared: ``within_15m`` (at most 15 minutes), ``15m_to_45m``,
+    ``after_45m`` (the pay came after the timeout), ``pay_before_create``
+    (event times out of order) and ``unpaid``; the day is the create's. An
+    order with pays but no create is ``no_create``, dated by its first pay.
+    One keyed aggregation per order (combined map-side) and a small count.
+    """
+    from ..functions.time import utc_date
+
+    ev = order_events(spark, base_dir)
+    per_order = ev.groupBy("order_id").agg(
+        F.min(F.when(F.col("event_type") == "create", F.col("ts"))).alias("created"),
+        F.min(F.when(F.col("event_type") == "pay", F.col("ts"))).alias("paid"))
+    delay = F.col("paid") - F.col("created")
+    band = (F.when(F.col("created").isNull(), F.lit("no_create"))
+            .when(F.col("paid").isNull(), F.lit("unpaid"))
+            .when(delay < 0, F.lit("pay_before_create"))
+            .when(delay <= 15 * 60, F.lit("within_15m"))
+            .when(delay <= PAY_TIMEOUT_S, F.lit("15m_to_45m"))
+            .otherwise(F.lit("after_45m")))
+    day = utc_date(F.coalesce(F.col("created"), F.col("paid")))
+    return (per_order.groupBy(day.alias("day"), band.alias("band"))
+            .agg(F.count(F.lit(1)).alias("orders")))
+
+
+ORDER_PAYMENT_DELAY_BANDS_SQL = """
+WITH o AS (SELECT order_id, min(ts) FILTER (WHERE event_type = 'create') AS created,
+                  min(ts) FILTER (WHERE event_type = 'pay') AS paid
+           FROM order_log WHERE event_type IN ('create', 'pay') AND ts IS NOT NULL GROUP BY order_id)
+SELECT CAST(make_timestamp(coalesce(created, paid) * 1000000) AS DATE) AS day,
+       CASE WHEN created IS NULL THEN 'no_create' WHEN paid IS NULL THEN 'unpaid'
+            WHEN paid < created THEN 'pay_before_create' WHEN paid - created <= 900 THEN 'within_15m'
+            WHEN paid - created <= 2700 THEN '15m_to_45m' ELSE 'after_45m' END AS band,
+       count(*) AS orders
+FROM o GROUP BY ALL
+"""
