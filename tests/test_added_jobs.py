@@ -1,6 +1,6 @@
 """Fail bursts and net installs on small hand-built logs with known answers."""
 
-from tideline.plans import ads, logins, marketing, orders
+from tideline.plans import ads, logins, marketing, orders, traffic
 
 LOGIN = "seq long, user_id long, ip string, event_type string, ts long"
 MARKETING = "seq long, user_id long, behavior string, channel string, ts long"
@@ -94,3 +94,24 @@ def test_payment_delay_bands(spark, tmp_path):
                    ("1970-01-01", "no_create", 1), ("1970-01-01", "pay_before_create", 1),
                    ("1970-01-01", "unpaid", 2), ("1970-01-01", "within_15m", 1),
                    ("1970-01-02", "no_create", 1)]
+
+
+BEHAVIOR = "seq long, user_id long, item_id long, category_id int, behavior string, ts long"
+
+
+def test_category_funnel_fills_missing_categories(spark, tmp_path):
+    day = 86_400
+    rows = [
+        (1, 1, 10, 100, "pv", 5), (1, 1, 10, 100, "pv", 5),        # a copy counts once
+        (2, 2, 10, None, "pv", 6),                                  # category from item 10
+        (3, 2, 10, 100, "buy", 7), (4, 2, 10, 100, "buy", 8),       # one buyer, two buys
+        (5, 3, 11, None, "cart", 9),                                # item never seen with a category
+        (6, 1, 10, 100, "share", 10), (7, 1, 10, 100, "pv", None),  # unknown behaviour, no time
+        (8, 4, 12, 200, "fav", day + 1), (9, 4, 12, 200, "pv", day + 2),
+    ]
+    base = _write(spark, tmp_path, "behavior_log", rows, BEHAVIOR)
+    got = sorted((r["category_id"] or 0, str(r["day"]), r["pv"], r["cart"], r["fav"], r["buy"],
+                  r["pv_users"], r["buy_users"])
+                 for r in traffic.category_daily_funnel(spark, base).collect())
+    assert got == [(0, "1970-01-01", 0, 1, 0, 0, 0, 0), (100, "1970-01-01", 2, 0, 0, 2, 2, 1),
+                   (200, "1970-01-02", 1, 0, 1, 0, 1, 0)]

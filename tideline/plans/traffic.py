@@ -385,3 +385,49 @@ def hot_items_to_keyed_table(spark: SparkSession, base_dir: str, root: str | Non
 
 
 HOT_ITEMS_TO_KEYED_TABLE_SQL = HOT_ITEMS_SQL
+
+
+# ------------------------------------------------------- category funnel
+
+def category_daily_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shop funnel per category and UTC day: events of each kind and distinct viewers and buyers.
+
+    Copies sharing ``seq`` count once; rows without ``ts`` or with an unknown
+    behaviour are left out. A category is a function of the item, so a row
+    whose ``category_id`` is missing takes its item's category from the
+    other rows; items never seen with one stay in the null category.
+
+    The item-to-category table has one row per item. Spark broadcasts it
+    only while its measured size is under the broadcast threshold; above
+    that it is a shuffle join, where adaptive skew handling splits the hot
+    item's rows. The counts and distinct users combine map-side per
+    (category, day).
+    """
+    rows = one_per_seq(read_table(spark, base_dir, "behavior_log").where(
+        F.col("ts").isNotNull() & F.col("behavior").isin(*KNOWN_BEHAVIORS))
+        .select("seq", "user_id", "item_id", "category_id", "behavior", "ts"))
+    item_category = (read_table(spark, base_dir, "behavior_log")
+                     .where(F.col("category_id").isNotNull() & F.col("item_id").isNotNull())
+                     .groupBy("item_id").agg(F.max("category_id").alias("_item_category")))
+    filled = (rows.join(item_category, "item_id", "left")
+              .withColumn("category_id", F.coalesce("category_id", "_item_category")))
+    is_ = lambda b: F.col("behavior") == b
+    return filled.groupBy("category_id", utc_date("ts").alias("day")).agg(
+        *[F.count(F.when(is_(b), 1)).alias(b) for b in KNOWN_BEHAVIORS],
+        F.countDistinct(F.when(is_("pv"), F.col("user_id"))).alias("pv_users"),
+        F.countDistinct(F.when(is_("buy"), F.col("user_id"))).alias("buy_users"))
+
+
+CATEGORY_DAILY_FUNNEL_SQL = """
+WITH r AS (SELECT DISTINCT ON (seq) seq, user_id, item_id, category_id, behavior, ts FROM behavior_log
+           WHERE ts IS NOT NULL AND behavior IN ('pv', 'cart', 'fav', 'buy')),
+ic AS (SELECT item_id, max(category_id) AS c FROM behavior_log
+       WHERE category_id IS NOT NULL AND item_id IS NOT NULL GROUP BY item_id),
+f AS (SELECT r.*, coalesce(r.category_id, ic.c) AS cat FROM r LEFT JOIN ic USING (item_id))
+SELECT cat AS category_id, CAST(make_timestamp(ts * 1000000) AS DATE) AS day,
+       count(*) FILTER (WHERE behavior = 'pv') AS pv, count(*) FILTER (WHERE behavior = 'cart') AS cart,
+       count(*) FILTER (WHERE behavior = 'fav') AS fav, count(*) FILTER (WHERE behavior = 'buy') AS buy,
+       count(DISTINCT user_id) FILTER (WHERE behavior = 'pv') AS pv_users,
+       count(DISTINCT user_id) FILTER (WHERE behavior = 'buy') AS buy_users
+FROM f GROUP BY ALL
+"""
