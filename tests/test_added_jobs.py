@@ -1,6 +1,6 @@
 """Fail bursts and net installs on small hand-built logs with known answers."""
 
-from tideline.plans import ads, logins, marketing, orders, traffic
+from tideline.plans import ads, logins, marketing, orders, sensors, traffic
 
 LOGIN = "seq long, user_id long, ip string, event_type string, ts long"
 MARKETING = "seq long, user_id long, behavior string, channel string, ts long"
@@ -115,3 +115,18 @@ def test_category_funnel_fills_missing_categories(spark, tmp_path):
                  for r in traffic.category_daily_funnel(spark, base).collect())
     assert got == [(0, "1970-01-01", 0, 1, 0, 0, 0, 0), (100, "1970-01-01", 2, 0, 0, 2, 2, 1),
                    (200, "1970-01-02", 1, 0, 1, 0, 1, 0)]
+
+
+SENSOR = "seq long, id string, ts long, vc int"
+
+
+def test_sensor_daily_levels(spark, tmp_path):
+    day = 86_400_000
+    rows = [(1, "a", 0, 10), (1, "a", 0, 10), (2, "a", 1_000, -1), (3, "a", 2_000, None),
+            (4, "a", 3_000, 30), (5, "a", day, -1), (6, "a", None, 99), (7, "b", 5, 0)]
+    base = _write(spark, tmp_path, "sensor_reading", rows, SENSOR)
+    got = sorted((r["id"], str(r["day"]), r["readings"], r["faults"], r["missing"], r["min_level"],
+                  r["max_level"], r["mean_level"])
+                 for r in sensors.sensor_daily_levels(spark, base).collect())
+    assert got == [("a", "1970-01-01", 4, 1, 1, 10, 30, 20.0), ("a", "1970-01-02", 1, 1, 0, None, None, None),
+                   ("b", "1970-01-01", 1, 0, 0, 0, 0, 0.0)]

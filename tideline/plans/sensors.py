@@ -655,3 +655,38 @@ def map_with_resource(spark: SparkSession, base_dir: str) -> DataFrame:
     from ..functions.udfs import map_with_resource as mapper
 
     return mapper(readings(spark, base_dir))
+
+
+# ------------------------------------------------------------ daily report
+
+FAULT = -1
+
+
+def sensor_daily_levels(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per sensor and UTC day: readings, faults, missing values and the level range and mean.
+
+    Copies sharing ``seq`` count once; ``vc = -1`` is a fault and null a
+    missing value, and neither enters the level statistics. Readings
+    without ``ts`` have no day and are left out. Plain aggregates, combined
+    map-side, so the hot sensor costs one partial row per task and day.
+    """
+    from ..functions.time import utc_date
+
+    df = readings(spark, base_dir).where(F.col("ts").isNotNull())
+    level = F.when(F.col("vc") != F.lit(FAULT), F.col("vc"))
+    return df.groupBy("id", utc_date("ts", MILLI).alias("day")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count(F.when(F.col("vc") == F.lit(FAULT), 1)).alias("faults"),
+        F.count(F.when(F.col("vc").isNull(), 1)).alias("missing"),
+        F.min(level).alias("min_level"), F.max(level).alias("max_level"),
+        F.avg(level).alias("mean_level"))
+
+
+SENSOR_DAILY_LEVELS_SQL = f"""
+WITH {DEDUP}
+SELECT id, CAST(make_timestamp(ts * 1000) AS DATE) AS day, count(*) AS readings,
+       count(*) FILTER (WHERE vc = -1) AS faults, count(*) FILTER (WHERE vc IS NULL) AS missing,
+       min(vc) FILTER (WHERE vc <> -1) AS min_level, max(vc) FILTER (WHERE vc <> -1) AS max_level,
+       avg(vc) FILTER (WHERE vc <> -1) AS mean_level
+FROM sr WHERE ts IS NOT NULL GROUP BY ALL
+"""
