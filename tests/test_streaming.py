@@ -146,3 +146,18 @@ def test_event_time_timers_stream(spark, base, tmp_path):
     timers.level_timer_alerts(_stream(spark, "sensor_reading", src), sink, str(tmp_path / "ck"))
     got = spark.read.parquet(sink).where("id != '__end__'")
     _same(got, sensors.event_timer_alert(spark, base))
+
+
+def test_ad_click_blacklist_stream_restart(spark, base, tmp_path):
+    from tideline.plans import ads
+
+    df = read_table(spark, base, "ad_click_log")
+    parts = _split_files(spark, df, "seq", str(tmp_path / "parts"), 3)
+    src, sink, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    _stage(parts, 2, src)
+    jobs.ad_click_blacklist_stream(_stream(spark, "ad_click_log", src), sink, ckpt)
+    _stage(parts, 3, src)
+    jobs.ad_click_blacklist_stream(_stream(spark, "ad_click_log", src), sink, ckpt)
+    want = ads.ad_click_blacklist_frame(df.where(F.col("ts").isNotNull()))
+    _same(spark.read.parquet(sink), want)
+    assert spark.read.parquet(sink).where("blacklisted").count() > 0

@@ -215,3 +215,71 @@ def receipt_interval_join_stream(pays: DataFrame, receipts: DataFrame, sink_path
     joined = p.join(r, cond, "inner").select(F.col("p_tx").alias("tx_id"), "pay_seq", "receipt_seq",
                                              "pay_ts", "receipt_ts")
     return run_available(joined.writeStream.format("parquet").option("path", sink_path), checkpoint)
+
+
+# ------------------------------------------------------- click blacklist
+
+BLACKLIST_SCHEMA = T.StructType([
+    T.StructField("user_id", T.LongType()), T.StructField("ad_id", T.LongType()),
+    T.StructField("click_day", T.DateType()), T.StructField("click_count", T.LongType()),
+    T.StructField("blacklisted", T.BooleanType()), T.StructField("seq", T.LongType()),
+    T.StructField("ts", T.LongType())])
+
+
+def _blacklist_processor(limit: int, late_ms: int):
+    from pyspark.sql.streaming.stateful_processor import StatefulProcessor
+
+    class _Blacklist(StatefulProcessor):
+        def init(self, handle) -> None:
+            self.handle = handle
+            self.count = handle.getValueState("count", T.StructType([T.StructField("n", T.LongType())]))
+
+        def handleInputRows(self, key, rows, timerValues):
+            seen = self.count.get()[0] if self.count.exists() else 0
+            if not self.count.exists():
+                # Forget the group once its day is past the lateness allowance.
+                day_end = (key[2] - pd.Timestamp(0).date()).days * 86_400_000 + 86_400_000
+                self.handle.registerTimer(day_end + late_ms)
+            pdf = pd.concat(list(rows), ignore_index=True).sort_values("seq")
+            take = pdf.iloc[: max(0, limit - seen)]
+            self.count.update((int(seen + len(pdf)),))
+            if take.empty:
+                return
+            counts = pd.Series(range(seen + 1, seen + len(take) + 1), dtype="int64")
+            yield pd.DataFrame({"user_id": [key[0]] * len(take), "ad_id": [key[1]] * len(take),
+                                "click_day": [key[2]] * len(take), "click_count": counts,
+                                "blacklisted": counts == limit,
+                                "seq": take["seq"].to_numpy(), "ts": take["ts"].to_numpy()})
+
+        def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
+            self.count.clear()
+            return iter([])
+
+        def close(self) -> None:
+            pass
+
+    return _Blacklist()
+
+
+def ad_click_blacklist_stream(clicks: DataFrame, sink_path: str, checkpoint: str, limit: int = 100,
+                              late: str = LATE_ALLOWANCE, late_ms: int = 30 * 3_600_000) -> StreamingQuery:
+    """Per user, ad and UTC day: click counts 1 to ``limit - 1``, an alert at ``limit``, then silence.
+
+    The count of each (user, ad, day) lives in value state; clicks of a
+    micro-batch are numbered in arrival (``seq``) order after those already
+    counted, so clicks must arrive in ``seq`` order across batches. A group
+    past ``limit`` emits nothing more. Its state is cleared by an event-time
+    timer once the watermark (``late`` behind the newest click) passes the
+    end of its day plus ``late_ms``. Clicks without ``ts`` have no day and
+    are left out.
+    """
+    ensure_rocksdb_state(clicks.sparkSession)
+    rows = (clicks.where(F.col("ts").isNotNull())
+            .select("user_id", "ad_id", F.date_from_unix_date(F.floor(F.col("ts") / 86_400).cast("int"))
+                    .alias("click_day"), "seq", "ts", event_time("ts", SECOND).alias("et"))
+            .withWatermark("et", late))
+    out = rows.groupBy("user_id", "ad_id", "click_day").transformWithStateInPandas(
+        statefulProcessor=_blacklist_processor(limit, late_ms), outputStructType=BLACKLIST_SCHEMA,
+        outputMode="Append", timeMode="EventTime")
+    writer = out.writeStream.format("parquet").outputMode("append").option("path", sink_path)
+    return run_available(writer, checkpoint)
