@@ -57,10 +57,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def _on_local_fs(spark: SparkSession, root: str) -> bool:
+    """Whether ``root`` resolves to the local file system (a path without a
+    scheme resolves against the cluster's default file system)."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getScheme() == "file"
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the checkpoint root for one job's outputs."""
     root = checkpoint_root(spark)
-    if "://" in root and not root.startswith("file:"):
+    if not _on_local_fs(spark, root):
         import uuid
 
         return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
