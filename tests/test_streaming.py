@@ -161,3 +161,24 @@ def test_ad_click_blacklist_stream_restart(spark, base, tmp_path):
     want = ads.ad_click_blacklist_frame(df.where(F.col("ts").isNotNull()))
     _same(spark.read.parquet(sink), want)
     assert spark.read.parquet(sink).where("blacklisted").count() > 0
+
+
+def test_fail_bursts_stream_restart(spark, base, tmp_path):
+    from tideline.plans import logins
+
+    df = read_table(spark, base, "login_log")
+    parts = _split_files(spark, df, "seq", str(tmp_path / "parts"), 3)
+    src, sink, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    _stage(parts, 2, src)
+    jobs.fail_bursts_stream(_stream(spark, "login_log", src), sink, ckpt)
+    # A fail far in the future moves the watermark past every burst; alone, it is no burst.
+    last = df.agg(F.max("ts")).collect()[0][0]
+    end = spark.createDataFrame([(None, -1, None, "fail", last + 40 * 86_400)],
+                                "seq long, user_id long, ip string, event_type string, ts long")
+    end.coalesce(1).write.parquet(str(tmp_path / "end"))
+    _stage(parts, 3, src)
+    _stage([str(tmp_path / "end")], 1, src)
+    jobs.fail_bursts_stream(_stream(spark, "login_log", src), sink, ckpt)
+    want = logins.login_fail_burst_sessions(spark, base).drop("success_seq", "success_ts")
+    _same(spark.read.parquet(sink), want)
+    assert want.count() > 0

@@ -283,3 +283,28 @@ def ad_click_blacklist_stream(clicks: DataFrame, sink_path: str, checkpoint: str
         outputMode="Append", timeMode="EventTime")
     writer = out.writeStream.format("parquet").outputMode("append").option("path", sink_path)
     return run_available(writer, checkpoint)
+
+
+# ------------------------------------------------------------ fail bursts
+
+def fail_bursts_stream(logins: DataFrame, sink_path: str, checkpoint: str, gap_s: int = 10,
+                       late: str = LATE_ALLOWANCE) -> StreamingQuery:
+    """Bursts of two or more failed logins per user, as session windows on the stream.
+
+    A fail at most ``gap_s`` seconds after the previous one continues the
+    burst; ``ts`` is whole seconds, so a window gap of ``gap_s`` seconds
+    plus one millisecond makes a fail exactly ``gap_s`` later join. A burst
+    is written once the watermark (``late`` behind the newest fail) passes
+    its end. The success that ends a burst comes from the batch job
+    ``plans.logins.login_fail_burst_sessions``.
+    """
+    fails = (logins.where((F.col("event_type") == "fail") & F.col("ts").isNotNull())
+             .withColumn("et", event_time("ts", SECOND)).withWatermark("et", late))
+    bursts = fails.groupBy("user_id", F.session_window("et", f"{gap_s * 1000 + 1} milliseconds")).agg(
+        F.min(F.struct("ts", "seq")).alias("first"), F.max(F.struct("ts", "seq")).alias("last"),
+        F.count(F.lit(1)).alias("n_fails"))
+    out = bursts.where(F.col("n_fails") >= 2).select(
+        "user_id", F.col("first.seq").alias("first_seq"), F.col("first.ts").alias("first_ts"),
+        F.col("last.seq").alias("last_seq"), F.col("last.ts").alias("last_ts"), "n_fails")
+    writer = out.writeStream.format("parquet").outputMode("append").option("path", sink_path)
+    return run_available(writer, checkpoint)
