@@ -182,3 +182,18 @@ def test_fail_bursts_stream_restart(spark, base, tmp_path):
     want = logins.login_fail_burst_sessions(spark, base).drop("success_seq", "success_ts")
     _same(spark.read.parquet(sink), want)
     assert want.count() > 0
+
+
+def test_channel_installs_stream(spark, base, tmp_path):
+    df = read_table(spark, base, "marketing_log")
+    parts = _split_files(spark, df, "seq", str(tmp_path / "parts"), 2)
+    src, sink, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    _stage(parts, 2, src)
+    # A far-future install closes every hour; its own hour stays open and is not written.
+    last = df.agg(F.max("ts")).collect()[0][0]
+    end = spark.createDataFrame([(None, -1, "install", "__end__", last + 40 * 86_400_000)],
+                                "seq long, user_id long, behavior string, channel string, ts long")
+    end.coalesce(1).write.parquet(str(tmp_path / "end"))
+    _stage([str(tmp_path / "end")], 1, src)
+    jobs.channel_installs_stream(_stream(spark, "marketing_log", src), sink, ckpt)
+    _same(spark.read.parquet(sink), marketing.hourly_channel_installs(spark, base))

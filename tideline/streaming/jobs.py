@@ -308,3 +308,24 @@ def fail_bursts_stream(logins: DataFrame, sink_path: str, checkpoint: str, gap_s
         F.col("last.seq").alias("last_seq"), F.col("last.ts").alias("last_ts"), "n_fails")
     writer = out.writeStream.format("parquet").outputMode("append").option("path", sink_path)
     return run_available(writer, checkpoint)
+
+
+# ---------------------------------------------------------- net installs
+
+def channel_installs_stream(marketing: DataFrame, sink_path: str, checkpoint: str,
+                            late: str = LATE_ALLOWANCE) -> StreamingQuery:
+    """Installs, uninstalls and net installs per channel and UTC hour, on the stream.
+
+    A tumbling event-time window per channel (``ts`` in milliseconds); each
+    hour is written once the watermark passes its end, so rows up to
+    ``late`` behind the newest one still count.
+    """
+    rows = (marketing.where(F.col("behavior").isin("install", "uninstall") & F.col("ts").isNotNull())
+            .withColumn("et", event_time("ts", MILLI)).withWatermark("et", late))
+    agg = rows.groupBy("channel", F.window("et", "1 hour").alias("w")).agg(
+        F.count(F.when(F.col("behavior") == "install", 1)).alias("installs"),
+        F.count(F.when(F.col("behavior") == "uninstall", 1)).alias("uninstalls"))
+    out = agg.select("channel", F.col("w.start").alias("w_start"), F.col("w.end").alias("w_end"),
+                     "installs", "uninstalls", (F.col("installs") - F.col("uninstalls")).alias("net_installs"))
+    writer = out.writeStream.format("parquet").outputMode("append").option("path", sink_path)
+    return run_available(writer, checkpoint)
