@@ -197,3 +197,16 @@ def test_channel_installs_stream(spark, base, tmp_path):
     _stage([str(tmp_path / "end")], 1, src)
     jobs.channel_installs_stream(_stream(spark, "marketing_log", src), sink, ckpt)
     _same(spark.read.parquet(sink), marketing.hourly_channel_installs(spark, base))
+
+
+def test_province_top_ads_stream_restart(spark, base, tmp_path):
+    from tideline.plans import ads
+
+    df = read_table(spark, base, "ad_click_log")
+    parts = _split_files(spark, df, "seq", str(tmp_path / "parts"), 3)
+    src, table, ckpt = str(tmp_path / "in"), str(tmp_path / "counts"), str(tmp_path / "ckpt")
+    _stage(parts, 1, src)
+    jobs.province_ad_counts_stream(_stream(spark, "ad_click_log", src), table, ckpt)
+    _stage(parts, 3, src)
+    jobs.province_ad_counts_stream(_stream(spark, "ad_click_log", src), table, ckpt)
+    _same(jobs.province_top_ads_from_counts(spark, table), ads.province_top_ads(spark, base))

@@ -329,3 +329,33 @@ def channel_installs_stream(marketing: DataFrame, sink_path: str, checkpoint: st
                      "installs", "uninstalls", (F.col("installs") - F.col("uninstalls")).alias("net_installs"))
     writer = out.writeStream.format("parquet").outputMode("append").option("path", sink_path)
     return run_available(writer, checkpoint)
+
+
+# ------------------------------------------------------- regional top ads
+
+def province_ad_counts_stream(clicks: DataFrame, table_root: str, checkpoint: str,
+                              late: str = LATE_ALLOWANCE) -> StreamingQuery:
+    """Keep click counts per (province, hour, ad) in a keyed table, updated per micro-batch.
+
+    Provinces are compared trimmed and lower-cased. The hourly count runs in
+    ``update`` mode, so each changed count is merged when its batch
+    completes; :func:`province_top_ads_from_counts` ranks the table.
+    """
+    rows = (clicks.where(F.col("ts").isNotNull())
+            .select(F.lower(F.trim("province")).alias("province"), "ad_id",
+                    event_time("ts", SECOND).alias("et"))
+            .withWatermark("et", late))
+    counts = (rows.groupBy("province", F.window("et", "1 hour").alias("w"), "ad_id")
+              .agg(F.count(F.lit(1)).alias("clicks"))
+              .select("province", F.col("w.start").alias("w_start"), F.col("w.end").alias("w_end"),
+                      "ad_id", "clicks"))
+    writer = counts.writeStream.outputMode("update").foreachBatch(
+        _upsert_each_batch(table_root, ["province", "w_start", "ad_id"]))
+    return run_available(writer, checkpoint)
+
+
+def province_top_ads_from_counts(spark: SparkSession, table_root: str, k: int = 3) -> DataFrame:
+    """Top ``k`` ads per province and hour from the keyed count table (ties to the lower ad id)."""
+    counts = keyed_table.current(spark, table_root)
+    top = ranking.top_n(counts, ["province", "w_start"], [F.col("clicks").desc(), F.col("ad_id")], k)
+    return top.select("province", "w_start", "w_end", "ad_id", "clicks", "rk")
