@@ -85,3 +85,28 @@ def test_every_later_match_brute_force(spark, parts, rows):
     pairs = patterns.every_later(_frame(spark, rows, parts), KEY, ORDER, "is_fail", "is_success", FIELDS)
     got = sorted((r["user_id"], r["a_row"]["seq"], r["b_row"]["seq"]) for r in pairs.collect())
     assert got == _every_later_brute(rows)
+
+
+def _sessions_brute(rows, gap):
+    """Per user, (seq, session number) with a new session after a gap above ``gap``."""
+    out = {}
+    for u, seq_rows in _ordered(rows).items():
+        n, reach = 0, None
+        for s, t, _ in seq_rows:
+            if reach is None or t > reach:
+                n += 1
+            reach = t + gap if reach is None else max(reach, t + gap)
+            out[s] = (u, n)
+    return out
+
+
+@pytest.mark.parametrize("parts", [1, 5])
+@SETTINGS
+@given(rows=events)
+def test_sessions_match_brute_force(spark, parts, rows):
+    from tideline.operators import windows
+
+    labelled = windows.sessionize(_frame(spark, rows, parts), KEY, "ts", "seq", F.col("ts") + 3,
+                                  rows_per_bucket=4)
+    got = {r["seq"]: (r["user_id"], r["session"]) for r in labelled.collect()}
+    assert got == _sessions_brute(rows, 3)
