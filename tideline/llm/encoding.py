@@ -18,6 +18,9 @@ from tideline.llm import text as tx
 
 #: Remembered pieces; beyond this the memory starts anew, which costs time only.
 MOST_PIECES = 4_000_000
+#: Every such mark begins a new token after a letter from A to Z.
+_MARKS = np.isin(np.arange(256), [ord(c) for c in ".,;:!?"])
+_LETTERS = np.array([chr(b).isascii() and chr(b).isalpha() for b in range(256)])
 _SPACE_LEADS = np.zeros(256, bool)
 _SPACE_LEADS[[0xC2, 0xE1, 0xE2, 0xE3]] = True
 
@@ -68,17 +71,25 @@ class Encoder:
         return out
 
     def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """First and past-the-end bytes of the pieces."""
+        """First and past-the-end bytes of the pieces: words, what follows a plain word, and wide gaps."""
         starts, ends, _ = tx.word_edges(data, offsets)
-        if self.drops_space:
-            return starts, ends
+        marks = np.flatnonzero(_MARKS[data[1:]] & _LETTERS[data[:-1]]) + 1
         at_text = np.zeros(len(data) + 1, bool)
         at_text[offsets] = True
+        marks = marks[~at_text[marks]]
+        cut = np.zeros(len(data) + 1, bool)
+        cut[marks] = True
+        if self.drops_space:
+            last = cut.copy()
+            cut[starts] = True
+            last[ends] = True
+            return np.flatnonzero(cut), np.flatnonzero(last)
         behind = ~at_text[starts]
         spaced = behind.copy()
         spaced[behind] = data[starts[behind] - 1] == 0x20
-        lone = starts[behind & ~spaced] - 1
-        cuts = np.unique(np.concatenate([offsets, ends, starts - spaced, lone]))
+        for more in (offsets, ends, starts - spaced, starts[behind & ~spaced] - 1):
+            cut[more] = True
+        cuts = np.flatnonzero(cut)
         return cuts[:-1], cuts[1:]
 
     def _odd_texts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
