@@ -210,3 +210,52 @@ def test_province_top_ads_stream_restart(spark, base, tmp_path):
     _stage(parts, 3, src)
     jobs.province_ad_counts_stream(_stream(spark, "ad_click_log", src), table, ckpt)
     _same(jobs.province_top_ads_from_counts(spark, table), ads.province_top_ads(spark, base))
+
+
+def test_rows_far_behind_still_count(spark, tmp_path):
+    """Three micro-batches; in the last one a row comes 41 hours after newer ones."""
+    from tideline.plans import sensors
+
+    t = 1_772_500_000
+    late = t - 41 * 3600
+    behavior = [(1, 1, 7, 1, "pv", late), (2, 2, 7, 1, "pv", t), (3, 3, 8, 1, "pv", t + 5), (4, 1, 7, 1, "pv", late + 60)]
+    sensor = [(1, "a", late * 1000, 3), (2, "a", t * 1000, 7), (3, "b", t * 1000, 1), (4, "a", late * 1000 + 9, 7)]
+    pays = [(1, 10, "pay", "x1", t), (2, 11, "pay", "x2", t + 60), (3, 12, "pay", "x3", late)]
+    receipts = [(1, "x1", "card", t + 2), (2, "x2", "card", t + 61), (3, "x3", "card", late + 3)]
+    tables = {"behavior_log": (behavior, [1, 2, 1]), "sensor_reading": (sensor, [1, 2, 1]),
+              "order_log": (pays, [1, 1, 1]), "receipt_log": (receipts, [1, 1, 1])}
+    base = str(tmp_path / "base")
+    for name, (rows, _) in tables.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{base}/{name}.parquet")
+    out = lambda name: str(tmp_path / "out" / name)
+    for batch in range(3):
+        for name, (rows, sizes) in tables.items():
+            own = rows[sum(sizes[:batch]):sum(sizes[:batch + 1])]
+            spark.createDataFrame(own, SCHEMAS[name]).coalesce(1).write.mode("append").parquet(str(tmp_path / name))
+        read = lambda name: _stream(spark, name, str(tmp_path / name))
+        jobs.hot_item_counts_stream(read("behavior_log"), out("hot"), out("hot-ck"))
+        jobs.visit_totals_stream(read("behavior_log"), out("visits"), out("visits-ck"))
+        jobs.hourly_page_views_stream(read("behavior_log"), out("hourly"), out("hourly-ck"))
+        jobs.sensor_fan_out_streams(read("sensor_reading"), out("detail"), out("totals"), out("fan-ck"))
+        jobs.hourly_levels_stream(read("sensor_reading"), out("levels"), out("levels-ck"))
+        jobs.receipt_interval_join_stream(read("order_log"), read("receipt_log"), out("joined"), out("joined-ck"))
+        jobs.payment_match_stream(read("order_log"), read("receipt_log"), out("matched"), out("matched-ck"))
+    _same(jobs.hot_items_from_counts(spark, out("hot")), traffic.hot_items(spark, base))
+    assert {r["name"]: r["n"] for r in keyed_table.current(spark, out("visits")).collect()} == {"pv": 4, "uv": 3}
+    _same(keyed_table.current(spark, out("hourly")), traffic.hourly_page_views(spark, base))
+    assert {r["id"]: r["vc_sum"] for r in keyed_table.current(spark, out("totals")).collect()} == {"a": 17, "b": 1}
+    _same(keyed_table.current(spark, out("levels")), sensors.tumble_window(spark, base))
+    _same(spark.read.parquet(out("joined")), orders.receipt_interval_join(spark, base))
+    _same(spark.read.parquet(out("matched")), orders.payment_reconciliation(spark, base))
+
+
+def test_late_and_routed_readings_are_written(spark, base, tmp_path):
+    from tideline.plans import sensors
+
+    rows = read_table(spark, base, "sensor_reading").select("seq").distinct().count()
+    late = sensors.late_side_output(spark, base, root=str(tmp_path / "late"))
+    both = spark.read.parquet(str(tmp_path / "late" / "readings"))
+    assert 0 < late.count() == both.where("late = 'true'").count() and both.select("seq").distinct().count() == both.count() == rows
+    sensors.split_routes(spark, base, root=str(tmp_path / "routes"))
+    assert {p.name for p in (tmp_path / "routes" / "readings").glob("route=*")} == {"route=main", "route=fault", "route=other"}
+    assert spark.read.parquet(str(tmp_path / "routes" / "readings")).count() == rows

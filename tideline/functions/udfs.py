@@ -1,7 +1,6 @@
 """User-defined functions, and the built-in forms preferred on hot paths.
 
-- ``channel_upper``: a registered scalar function (Arrow-batched pandas UDF)
-  usable from SQL; :func:`upper_native` is the JVM-side equivalent.
+- ``channel_upper``: a scalar function registered for SQL and written in SQL.
 - ``split_words``: a table function giving ``(word, len)`` rows per line, and
   none for lines containing ``zs``; :func:`word_rows` is the native form.
 - :class:`MeanAccumulator`: an aggregate with its own accumulator written as
@@ -23,20 +22,9 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 
-@pandas_udf(T.StringType())
-def channel_upper_udf(s: pd.Series) -> pd.Series:
-    """Full Unicode upper-case mapping; letters without case stay as they are."""
-    return s.str.upper()
-
-
-def upper_native(c: str | Column) -> Column:
-    """The built-in upper-case function (no Python worker)."""
-    return F.upper(F.col(c) if isinstance(c, str) else c)
-
-
 def register_channel_upper(spark: SparkSession, name: str = "channel_upper") -> None:
-    """Register the upper-case function for SQL under ``name``."""
-    spark.udf.register(name, channel_upper_udf)
+    """Register the upper-case function for SQL under ``name``: the full Unicode mapping, without a Python worker."""
+    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION `{name}`(x STRING) RETURNS STRING RETURN upper(x)")
 
 
 class MeanAccumulator:

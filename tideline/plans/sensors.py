@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.time import MILLI, event_time
 from ..operators import alerts, joins, lateness, over, prefix, ranking, running, windows
 from ..operators.dedup import one_per_seq
+from ..session import scratch_path
 from ..sources.tables import read_table
 
 HOUR_MS = 3_600_000
@@ -534,10 +535,18 @@ FROM f WHERE NOT dropped GROUP BY id, ws
 
 
 def late_side_output(spark: SparkSession, base_dir: str, delay_ms: int = 1_800_000,
-                     lateness_ms: int = 7_200_000, size_ms: int = HOUR_MS) -> DataFrame:
-    """Readings whose window had closed for good, as their own output."""
-    late = _late_split(spark, base_dir, delay_ms, lateness_ms, size_ms).where(F.col("is_dropped"))
-    return late.select("seq", "id", "ts", event_time("w_start_n", MILLI).alias("w_start"))
+                     lateness_ms: int = 7_200_000, size_ms: int = HOUR_MS, root: str | None = None) -> DataFrame:
+    """Readings whose window had closed for good, written to an output of their own.
+
+    ``root`` must not hold outputs yet. Its folder ``late=false`` gets the
+    readings that still count and ``late=true`` the others, which are read back.
+    """
+    root = root or scratch_path(spark, "late-readings")
+    split = _late_split(spark, base_dir, delay_ms, lateness_ms, size_ms).select(
+        "seq", "id", "ts", event_time("w_start_n", MILLI).alias("w_start"),
+        F.coalesce("is_dropped", F.lit(False)).alias("late"))
+    split.write.partitionBy("late").parquet(f"{root}/readings")
+    return spark.read.schema(split.schema).parquet(f"{root}/readings").where("late").drop("late")
 
 
 LATE_SIDE_OUTPUT_SQL = _LATE_ROWS_CTE + """
@@ -615,13 +624,16 @@ def split_routes_frame(df: DataFrame, hot_id: str = "ws-hot-0001") -> DataFrame:
 
 
 def write_routes(routed: DataFrame, path: str) -> None:
-    """Write each route to its own output folder (``route=<name>``)."""
-    routed.write.mode("overwrite").partitionBy("route").parquet(path)
+    """Write each route to its own output folder (``route=<name>``) below ``path``, which must not exist."""
+    routed.write.partitionBy("route").parquet(path)
 
 
-def split_routes(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Route each reading to exactly one output: main, fault or other."""
-    return split_routes_frame(readings(spark, base_dir)).select("seq", "id", "route")
+def split_routes(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Write each reading to exactly one output, main, fault or other, and read them back."""
+    root = root or scratch_path(spark, "routes")
+    routed = split_routes_frame(readings(spark, base_dir))
+    write_routes(routed, f"{root}/readings")
+    return spark.read.schema(routed.schema).parquet(f"{root}/readings").select("seq", "id", "route")
 
 
 SPLIT_ROUTES_SQL = f"""

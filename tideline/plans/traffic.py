@@ -361,7 +361,7 @@ WITH pv AS (SELECT seq, item_id, et FROM {source}
             WHERE behavior = 'pv' AND ts IS NOT NULL GROUP BY seq, item_id, et),
 c AS (SELECT w.end AS w_end, item_id, count(*) AS item_count
       FROM (SELECT window(et, '2 hours', '1 hour') AS w, item_id FROM pv) GROUP BY w, item_id)
-SELECT w_end, rk, item_id, item_count FROM (
+SELECT w_end, CAST(rk AS BIGINT) AS rk, item_id, item_count FROM (
   SELECT *, row_number() OVER (PARTITION BY w_end ORDER BY item_count DESC, item_id) AS rk FROM c)
 WHERE rk <= 3
 """

@@ -6,9 +6,11 @@ keyed tables (:mod:`tideline.sinks.keyed_table`) in ``foreachBatch`` with
 the micro-batch id as the table version: a batch that runs again after a
 failure rewrites the same version, so results are exactly once.
 
-Late rows: the watermark delay is a parameter and defaults to 30 hours,
-above the lateness the logs promise, so every row still counts. State is
-kept for that long and dropped after it.
+Late rows: jobs whose results are updated in place count every row however
+late it arrives, and keep their state for good. Their ``late`` argument bounds
+the state instead, at the price of rows that come later than that. Jobs that
+write a window once, when it is complete, need such a bound; theirs defaults to
+30 hours.
 """
 
 from __future__ import annotations
@@ -28,6 +30,13 @@ from .runner import ensure_rocksdb_state, run_available
 LATE_ALLOWANCE = "30 hours"
 
 
+def _one_per_seq(rows: DataFrame, late: str | None) -> DataFrame:
+    """Drop copies of a delivery, among all rows or, with ``late``, among those within the watermark of ``et``."""
+    if late is None:
+        return rows.dropDuplicates(["seq"])
+    return rows.withWatermark("et", late).dropDuplicatesWithinWatermark(["seq"])
+
+
 def _upsert_each_batch(root: str, keys: list[str]):
     def write(batch: DataFrame, batch_id: int) -> None:
         keyed_table.upsert(batch.sparkSession, root, batch, keys, version=batch_id)
@@ -38,16 +47,14 @@ def _upsert_each_batch(root: str, keys: list[str]):
 
 def hot_item_counts_stream(behavior: DataFrame, table_root: str, checkpoint: str,
                            size: str = "2 hours", slide: str = "1 hour",
-                           late: str = LATE_ALLOWANCE) -> StreamingQuery:
+                           late: str | None = None) -> StreamingQuery:
     """Keep page-view counts per (window, item) in a keyed table, updated per micro-batch.
 
-    Copies of a delivery are dropped within the watermark; the windowed
-    count runs in ``update`` mode, so every changed count is merged as soon
+    Copies of a delivery are dropped; the windowed count runs in ``update`` mode, so every changed count is merged as soon
     as its batch completes.
     """
-    pv = (behavior.where((F.col("behavior") == "pv") & F.col("ts").isNotNull())
-          .select("seq", "item_id", event_time("ts", SECOND).alias("et"))
-          .withWatermark("et", late).dropDuplicatesWithinWatermark(["seq"]))
+    pv = _one_per_seq(behavior.where((F.col("behavior") == "pv") & F.col("ts").isNotNull())
+                      .select("seq", "item_id", event_time("ts", SECOND).alias("et")), late)
     counts = (pv.groupBy(F.window("et", size, slide).alias("w"), "item_id")
               .agg(F.count(F.lit(1)).alias("item_count"))
               .select(F.col("w.end").alias("w_end"), "item_id", "item_count"))
@@ -63,6 +70,38 @@ def hot_items_from_counts(spark: SparkSession, table_root: str, k: int = 3) -> D
     return top.select("w_end", "item_id", "item_count", "rk")
 
 
+# -------------------------------------------------------- visits and levels
+
+def visit_totals_stream(behavior: DataFrame, table_root: str, checkpoint: str) -> StreamingQuery:
+    """Keep the number of page views (``pv``) and of distinct visitors (``uv``) in a keyed table: name, n."""
+    pv = behavior.where(F.col("behavior") == "pv")
+    seen = pv.select(F.explode(F.array(
+        F.struct(F.lit("pv").alias("name"), F.col("seq").alias("id")),
+        F.struct(F.lit("uv").alias("name"), F.col("user_id").alias("id")))).alias("v")).select("v.*")
+    totals = seen.where("id is not null").dropDuplicates(["name", "id"]).groupBy("name").agg(F.count(F.lit(1)).alias("n"))
+    return run_available(totals.writeStream.outputMode("update").foreachBatch(_upsert_each_batch(table_root, ["name"])),
+                         checkpoint)
+
+
+def hourly_page_views_stream(behavior: DataFrame, table_root: str, checkpoint: str) -> StreamingQuery:
+    """Keep page views per UTC hour in a keyed table: w_start, w_end, pv_count."""
+    pv = behavior.where((F.col("behavior") == "pv") & F.col("ts").isNotNull()).withColumn("et", event_time("ts", SECOND))
+    counts = _one_per_seq(pv, None).groupBy(F.window("et", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("pv_count")) \
+        .select(F.col("w.start").alias("w_start"), F.col("w.end").alias("w_end"), "pv_count")
+    return run_available(counts.writeStream.outputMode("update").foreachBatch(_upsert_each_batch(table_root, ["w_start"])),
+                         checkpoint)
+
+
+def hourly_levels_stream(readings: DataFrame, table_root: str, checkpoint: str) -> StreamingQuery:
+    """Keep each sensor's hourly number of readings and sum of levels in a keyed table."""
+    rows = _one_per_seq(readings.withColumn("et", event_time("ts", MILLI)), None)
+    totals = rows.groupBy("id", F.window("et", "1 hour").alias("w")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("vc").alias("vc_sum")) \
+        .select("id", F.col("w.start").alias("w_start"), F.col("w.end").alias("w_end"), "n", "vc_sum")
+    return run_available(totals.writeStream.outputMode("update").foreachBatch(_upsert_each_batch(table_root, ["id", "w_start"])),
+                         checkpoint)
+
+
 # ------------------------------------------------------------- word counts
 
 def word_count_stream(lines: DataFrame, table_root: str, checkpoint: str,
@@ -181,17 +220,15 @@ def accumulated_behaviors_stream(marketing: DataFrame, table_root: str, checkpoi
 # ---------------------------------------------------------------- fan-out
 
 def sensor_fan_out_streams(readings: DataFrame, detail_path: str, totals_root: str,
-                           checkpoint_root: str, late: str = LATE_ALLOWANCE) -> tuple[StreamingQuery, StreamingQuery]:
+                           checkpoint_root: str, late: str | None = None) -> tuple[StreamingQuery, StreamingQuery]:
     """One read of the sensor stream feeding a detail sink and a per-sensor totals sink.
 
     The two sinks are two queries with their own checkpoints, so each
-    restarts on its own. Totals drop copies of a delivery within the
-    watermark before summing.
+    restarts on its own. Totals drop copies of a delivery before summing.
     """
     detail = readings.select("id", "ts", "vc").writeStream.format("parquet").option("path", detail_path)
     q1 = run_available(detail, f"{checkpoint_root}/detail")
-    totals = (readings.withColumn("et", event_time("ts", MILLI)).withWatermark("et", late)
-              .dropDuplicatesWithinWatermark(["seq"])
+    totals = (_one_per_seq(readings.withColumn("et", event_time("ts", MILLI)), late)
               .groupBy("id").agg(F.sum("vc").alias("vc_sum")))
     q2 = run_available(totals.writeStream.outputMode("update")
                        .foreachBatch(_upsert_each_batch(totals_root, ["id"])), f"{checkpoint_root}/totals")
@@ -201,14 +238,15 @@ def sensor_fan_out_streams(readings: DataFrame, detail_path: str, totals_root: s
 # ------------------------------------------------------------------ joins
 
 def receipt_interval_join_stream(pays: DataFrame, receipts: DataFrame, sink_path: str, checkpoint: str,
-                                 bound_s: int = 5, late: str = LATE_ALLOWANCE) -> StreamingQuery:
-    """Stream-stream interval join of pays and receipts; watermarks bound the join state."""
+                                 bound_s: int = 5, late: str | None = None) -> StreamingQuery:
+    """Stream-stream interval join of pays and receipts; with ``late``, watermarks bound the join state."""
     p = (pays.where((F.col("event_type") == "pay") & F.col("tx_id").isNotNull() & F.col("ts").isNotNull())
          .select(F.col("tx_id").alias("p_tx"), F.col("seq").alias("pay_seq"), F.col("ts").alias("pay_ts"),
-                 event_time("ts").alias("p_et")).withWatermark("p_et", late))
+                 event_time("ts").alias("p_et")))
     r = (receipts.select(F.col("tx_id").alias("r_tx"), F.col("seq").alias("receipt_seq"),
-                         F.col("ts").alias("receipt_ts"), event_time("ts").alias("r_et"))
-         .withWatermark("r_et", late))
+                         F.col("ts").alias("receipt_ts"), event_time("ts").alias("r_et")))
+    if late is not None:
+        p, r = p.withWatermark("p_et", late), r.withWatermark("r_et", late)
     cond = ((F.col("p_tx") == F.col("r_tx"))
             & (F.col("r_et") >= F.col("p_et") - F.expr(f"INTERVAL {bound_s} SECONDS"))
             & (F.col("r_et") <= F.col("p_et") + F.expr(f"INTERVAL {bound_s} SECONDS")))
@@ -217,6 +255,16 @@ def receipt_interval_join_stream(pays: DataFrame, receipts: DataFrame, sink_path
     return run_available(joined.writeStream.format("parquet").option("path", sink_path), checkpoint)
 
 
+def payment_match_stream(pays: DataFrame, receipts: DataFrame, sink_path: str, checkpoint: str) -> StreamingQuery:
+    """Match every pay with every receipt of its ``tx_id``; either side waits without limit for the other."""
+    p = pays.where((F.col("event_type") == "pay") & F.col("tx_id").isNotNull()).select(
+        F.col("tx_id").alias("p_tx"), "order_id", F.col("seq").alias("pay_seq"), F.col("ts").alias("pay_ts"))
+    r = receipts.select("tx_id", F.col("seq").alias("receipt_seq"), F.col("ts").alias("receipt_ts"), "pay_channel")
+    matched = p.join(r, F.col("p_tx") == F.col("tx_id")).select(
+        "tx_id", "order_id", "pay_seq", "receipt_seq", "pay_ts", "receipt_ts", "pay_channel")
+    return run_available(matched.writeStream.format("parquet").option("path", sink_path), checkpoint)
+
+
 # ------------------------------------------------------- click blacklist
 
 BLACKLIST_SCHEMA = T.StructType([
@@ -334,7 +382,7 @@ def channel_installs_stream(marketing: DataFrame, sink_path: str, checkpoint: st
 # ------------------------------------------------------- regional top ads
 
 def province_ad_counts_stream(clicks: DataFrame, table_root: str, checkpoint: str,
-                              late: str = LATE_ALLOWANCE) -> StreamingQuery:
+                              late: str | None = None) -> StreamingQuery:
     """Keep click counts per (province, hour, ad) in a keyed table, updated per micro-batch.
 
     Provinces are compared trimmed and lower-cased. The hourly count runs in
@@ -343,8 +391,9 @@ def province_ad_counts_stream(clicks: DataFrame, table_root: str, checkpoint: st
     """
     rows = (clicks.where(F.col("ts").isNotNull())
             .select(F.lower(F.trim("province")).alias("province"), "ad_id",
-                    event_time("ts", SECOND).alias("et"))
-            .withWatermark("et", late))
+                    event_time("ts", SECOND).alias("et")))
+    if late is not None:
+        rows = rows.withWatermark("et", late)
     counts = (rows.groupBy("province", F.window("et", "1 hour").alias("w"), "ad_id")
               .agg(F.count(F.lit(1)).alias("clicks"))
               .select("province", F.col("w.start").alias("w_start"), F.col("w.end").alias("w_end"),
