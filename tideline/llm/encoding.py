@@ -145,7 +145,7 @@ class Encoder:
 
     def encode(self, texts: pa.Array):
         """``Encoded`` slices of the texts, in order; null texts are empty."""
-        for _, offsets, data in tx.byte_slices(texts, 4 * tx.SLICE_BYTES):
+        for _, offsets, data in tx.byte_slices(texts, 2 * tx.SLICE_BYTES):
             yield self._encode_slice(data, offsets) if len(data) else Encoded(np.zeros(len(offsets), np.int64), self.parts[:0])
 
 

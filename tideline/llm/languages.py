@@ -21,6 +21,8 @@ from tideline.llm import text as tx
 from tideline.llm.tables import read
 
 BUCKET_BITS = 16
+#: Texts whose words are labelled together, which bounds the memory of a task.
+ROWS = 4000
 #: First bytes of UTF-8 letters, by script. Ranges include both ends.
 SCRIPTS = {
     "latin": [(0x41, 0x5A), (0x61, 0x7A), (0xC3, 0xCA)],
@@ -167,7 +169,7 @@ def _labeller(model: LanguageModel, penalty: float):
         return scores, np.where(script > 0, ends - starts, 0), bounds
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(row, ROWS) for whole in batches for row in range(0, whole.num_rows, ROWS)):
             parts = [word_scores(data, offsets) for _, offsets, data in tx.byte_slices(batch.column("text"))]
             scores = np.concatenate([p[0] for p in parts]) if parts else np.zeros((0, len(names)), np.float32)
             weight = np.concatenate([p[1] for p in parts]) if parts else np.zeros(0, np.int64)
