@@ -140,8 +140,9 @@ def mix(docs: DataFrame, sources: str = "source", weight: Callable[[int, str | N
     plan = [(p["_pattern"], sum(source_sizes[number[s]] for s in p["members"]), sum(wanted[number[s]] for s in p["members"]),
              words // max(p["size"], 1), words % max(p["size"], 1), max(1, min(1 << 20, p["n"] // LAST_DOCS)))
             for p, words in zip(patterns, taken)]
-    plan = docs.sparkSession.createDataFrame(
-        plan, "_pattern long, source_size long, target double, _full long, _rest long, _parts long")
+    # One row per set of sources, which the driver already holds.
+    plan = F.broadcast(docs.sparkSession.createDataFrame(
+        plan, "_pattern long, source_size long, target double, _full long, _rest long, _parts long"))
     part = ((F.pmod("_key", F.lit(1 << 31)) * F.col("_parts")) / (1 << 31)).cast("long")
 
     sums = small.join(plan, "_pattern").withColumn("_part", part).groupBy("_pattern", "_rest", "_part").agg(F.sum("size").alias("size"))
