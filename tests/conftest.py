@@ -8,7 +8,8 @@ import pytest
 from tideline.session import build_session
 
 TABLES = ["behavior_log", "ad_click_log", "login_log", "order_log", "receipt_log",
-          "sensor_reading", "marketing_log", "text_lines", "cube_fact", "rule_switch"]
+          "sensor_reading", "marketing_log", "text_lines", "cube_fact", "rule_switch",
+          "sensor_site", "order_amount", "receipt_amount", "reading_clock"]
 
 
 def data_dir(sf: str = "sf0.01") -> str:

@@ -7,9 +7,9 @@ computes the same running values in three steps:
 
 1. Cut the order column into ranges of about ``rows_per_bucket`` rows from
    approximate quantiles (``_gb``, the global bucket). A key whose row count
-   exceeds the bucket size gets ``ceil(n / rows_per_bucket)`` buckets of its
-   own (``_kb``); small keys keep one bucket, so the partial table stays
-   close to one row per key.
+   exceeds the bucket size gets buckets of its own (``_kb``), cut by its own
+   row counts; small keys keep one bucket, so the partial table stays close
+   to one row per key.
 2. Aggregate each (key, bucket) and run an exclusive prefix over the buckets
    of a key. That table has one row per (key, bucket).
 3. Run the window inside each (key, bucket) and combine it with the prefix
@@ -75,19 +75,19 @@ def key_buckets(df: DataFrame, keys: Sequence[str], nb: int,
                 rows_per_bucket: int) -> DataFrame:
     """Add ``_kb``: the bucket of a row within its key (needs ``_gb``).
 
-    Keys with more rows than ``rows_per_bucket`` are spread over
-    ``ceil(n / rows_per_bucket)`` consecutive ranges of ``_gb``. Given the
-    rows per bucket that :func:`global_buckets` used, the table of such keys
-    has at most ``nb`` rows, so broadcasting it is bounded.
+    A new bucket begins wherever the key's own earlier ranges add up to
+    another ``rows_per_bucket`` rows, so a bucket holds less than that plus one
+    range, also if the key's rows cluster in time. Only ranges beyond a key's
+    first bucket are joined, on (key, range), which splits hot keys as well.
     """
     if nb == 1 or not keys:
         return df.withColumn("_kb", F.col("_gb"))
-    hot = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-           .where(F.col("_n") > rows_per_bucket)
-           .select(*keys, F.ceil(F.col("_n") / F.lit(rows_per_bucket)).alias("_nbk")))
-    out = df.join(F.broadcast(hot), list(keys), "left")
-    kb = F.floor(F.col("_gb") * F.col("_nbk") / F.lit(nb)).cast("int")
-    return out.withColumn("_kb", F.coalesce(kb, F.lit(0))).drop("_nbk")
+    earlier = Window.partitionBy(*keys).orderBy("_gb").rowsBetween(Window.unboundedPreceding, -1)
+    later = (df.groupBy(*keys, "_gb").agg(F.count(F.lit(1)).alias("_n"))
+             .withColumn("_before", F.sum("_n").over(earlier))
+             .where(F.col("_before") >= rows_per_bucket)
+             .select(*keys, "_gb", F.floor(F.col("_before") / rows_per_bucket).cast("int").alias("_kb")))
+    return df.join(later, [*keys, "_gb"], "left").fillna(0, ["_kb"])
 
 
 def _partial(kind: str, c: Column, order: list[Column]) -> Column:

@@ -79,17 +79,19 @@ def changelog(df: DataFrame, keys: Sequence[str], seq: str, value: str, out: str
     A key's first row adds its total. A later row that changes the total
     withdraws the old one (``is_add`` false) and adds the new one; a row
     that leaves it unchanged emits nothing. Replaying the changelog leaves
-    one row per key with its final total.
+    one row per key with its final total. ``value`` holds integers, so the
+    old total is the new one without the row's own value.
     """
     ran = prefix.running(df, keys, [seq], {out: ("sum", F.col(value)),
-                                          "_n": ("count", F.lit(1))},
-                         rows_per_bucket=rows_per_bucket)
-    ran = prefix.running(ran, keys, [seq], {"_old": ("sum", F.col(value))}, exclusive=True,
+                                          "_n": ("count", F.lit(1)),
+                                          "_n_values": ("count", F.col(value))},
                          rows_per_bucket=rows_per_bucket)
     first = F.col("_n") == 1
-    changed = ~F.col("_old").eqNullSafe(F.col(out))
+    old = F.when(F.col(value).isNull(), F.col(out)) \
+        .when(F.col("_n_values") > 1, F.col(out) - F.col(value))
+    changed = ~old.eqNullSafe(F.col(out))
     events = F.when(first, F.array(F.struct(F.lit(True).alias("is_add"), F.col(out).alias("v")))) \
-        .when(changed, F.array(F.struct(F.lit(False).alias("is_add"), F.col("_old").alias("v")),
+        .when(changed, F.array(F.struct(F.lit(False).alias("is_add"), old.alias("v")),
                                F.struct(F.lit(True).alias("is_add"), F.col(out).alias("v"))))
     return (ran.where(first | changed)
             .select(seq, *keys, F.inline(events))

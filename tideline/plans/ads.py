@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.time import utc_date
-from ..operators import ranking
+from ..operators import prefix, ranking
+from ..operators.dedup import one_per_seq
 from ..sources.tables import read_table
 
 
@@ -72,3 +73,37 @@ SELECT province, make_timestamp(h * 1000000) AS w_start, make_timestamp((h + 360
        ad_id, clicks, rk
 FROM r WHERE rk <= 3
 """
+
+
+# ------------------------------------------------- purchases credited to ads
+
+def ad_purchase_attribution(spark: SparkSession, base_dir: str, within_s: int = 86_400) -> DataFrame:
+    """Every purchase with the last ad its buyer clicked in the ``within_s`` seconds up to it.
+
+    Clicks and purchases of a user are put in one order of time, in which the
+    last click so far is a running maximum. Users with very many clicks are
+    split like any hot key, and no pair of a click and a purchase is ever made.
+    """
+    buys = one_per_seq(read_table(spark, base_dir, "behavior_log")
+                       .where((F.col("behavior") == "buy") & F.col("ts").isNotNull())
+                       .select("seq", "user_id", "item_id", "ts"))
+    clicks = read_table(spark, base_dir, "ad_click_log").where(F.col("ts").isNotNull()) \
+        .select("seq", "user_id", "ad_id", "ts")
+    rows = clicks.withColumn("is_buy", F.lit(0)).unionByName(
+        buys.withColumn("is_buy", F.lit(1)), allowMissingColumns=True)
+    click = F.when(F.col("is_buy") == 0, F.struct("ts", "seq", "ad_id"))
+    credited = prefix.running(rows, ["user_id"], ["ts", "is_buy", "seq"], {"click": ("max", click)}) \
+        .where("is_buy = 1") \
+        .withColumn("click", F.when(F.col("click.ts") >= F.col("ts") - within_s, F.col("click")))
+    return credited.select("seq", "user_id", "item_id", F.col("ts").alias("buy_ts"),
+                           F.col("click.seq").alias("click_seq"), "click.ad_id",
+                           F.col("click.ts").alias("click_ts"))
+
+
+AD_PURCHASE_ATTRIBUTION_SQL = """
+WITH b AS (SELECT DISTINCT seq, user_id, item_id, ts FROM behavior_log WHERE behavior = 'buy' AND ts IS NOT NULL),
+m AS (SELECT b.seq, b.user_id, b.item_id, b.ts AS buy_ts,
+             max(CASE WHEN c.seq IS NOT NULL THEN {'ts': c.ts, 'seq': c.seq, 'ad_id': c.ad_id} END) AS k
+      FROM b LEFT JOIN ad_click_log c ON c.user_id = b.user_id AND c.ts BETWEEN b.ts - 86400 AND b.ts GROUP BY ALL)
+SELECT seq, user_id, item_id, buy_ts, k.seq AS click_seq, k.ad_id AS ad_id, k.ts AS click_ts FROM m
+"""

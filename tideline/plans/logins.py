@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import patterns
+from ..functions.time import floor_to
+from ..operators import components, patterns
 from ..sources.tables import read_table
 
 KEY = ["user_id"]
@@ -456,3 +457,23 @@ SELECT g.user_id, first_seq, first_ts, last_seq, last_ts, n_fails,
        CASE WHEN success_ts <= last_ts + 10 THEN success_ts END AS success_ts
 FROM g LEFT JOIN s ON s.user_id = g.user_id AND s.burst = g.burst
 """
+
+
+# ----------------------------------------------------------- linked accounts
+
+def linked_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of users connected, over any number of steps, by an address used in the same hour.
+
+    Every user of an address and hour is linked to the least one there, which
+    connects the same users as all their pairs would.
+    """
+    rows = read_table(spark, base_dir, "login_log")
+    users = rows.select("user_id").distinct()
+    seen = rows.where(F.col("ip").isNotNull() & F.col("ts").isNotNull()) \
+        .select("user_id", "ip", floor_to("ts", 3600).alias("hour")).distinct()
+    least = seen.groupBy("ip", "hour").agg(F.min("user_id").alias("least_id"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    roots = components.connected_components(seen.join(least, ["ip", "hour"]), "user_id", "least_id")
+    grouped = users.join(roots.withColumnRenamed("node", "user_id"), "user_id", "left") \
+        .select("user_id", F.coalesce("root", "user_id").alias("group_id"))
+    return grouped.join(grouped.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size")), "group_id") \
+        .select("user_id", "group_id", "group_size")

@@ -247,3 +247,40 @@ SELECT CAST(make_timestamp(coalesce(created, paid) * 1000000) AS DATE) AS day,
        count(*) AS orders
 FROM o GROUP BY ALL
 """
+
+
+# ------------------------------------------------------------ money received
+
+def payment_value_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per order, the amount due, the amount received by its payments, and how they compare.
+
+    A payment or receipt that is sent again counts once: payments by order and
+    transaction, receipts by transaction. ``order_amount`` and
+    ``receipt_amount`` give the cents per order and per receipt.
+    """
+    payments = pays(spark, base_dir).select("order_id", "tx_id").distinct()
+    values = read_table(spark, base_dir, "receipt_log").select("seq", "tx_id") \
+        .join(read_table(spark, base_dir, "receipt_amount").where(F.col("amount").isNotNull()), "seq") \
+        .groupBy("tx_id").agg(F.min_by("amount", "seq").alias("value"))
+    received = payments.join(values, "tx_id", "left").groupBy("order_id") \
+        .agg(F.sum("value").alias("amount_received"), F.lit(True).alias("paid"))
+    due = read_table(spark, base_dir, "order_amount").select("order_id", F.col("amount").alias("amount_due"))
+    status = F.when(F.col("paid").isNull(), "unpaid") \
+        .when(F.col("amount_received").isNull(), "no_receipt") \
+        .when(F.col("amount_due").isNull(), "no_amount") \
+        .when(F.col("amount_received") < F.col("amount_due"), "under") \
+        .when(F.col("amount_received") > F.col("amount_due"), "over").otherwise("settled")
+    return due.join(received, "order_id", "full").select(
+        "order_id", "amount_due", "amount_received", status.alias("status"))
+
+
+PAYMENT_VALUE_RECONCILIATION_SQL = """
+WITH p AS (SELECT DISTINCT order_id, tx_id FROM order_log WHERE event_type = 'pay' AND tx_id IS NOT NULL),
+v AS (SELECT r.tx_id, arg_min(a.amount, r.seq) AS value FROM receipt_log r JOIN receipt_amount a ON a.seq = r.seq
+      WHERE a.amount IS NOT NULL GROUP BY r.tx_id),
+g AS (SELECT p.order_id, CAST(sum(v.value) AS BIGINT) AS got FROM p LEFT JOIN v ON v.tx_id = p.tx_id GROUP BY p.order_id)
+SELECT coalesce(o.order_id, g.order_id) AS order_id, o.amount AS amount_due, g.got AS amount_received,
+       CASE WHEN g.order_id IS NULL THEN 'unpaid' WHEN got IS NULL THEN 'no_receipt' WHEN o.amount IS NULL THEN 'no_amount'
+            WHEN got < o.amount THEN 'under' WHEN got > o.amount THEN 'over' ELSE 'settled' END AS status
+FROM order_amount o FULL JOIN g ON g.order_id = o.order_id
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.time import MILLI, event_time
-from ..operators import alerts, joins, lateness, over, prefix, ranking, running, windows
+from ..operators import alerts, joins, lateness, over, patterns, prefix, ranking, running, windows
 from ..operators.dedup import one_per_seq
 from ..session import scratch_path
 from ..sources.tables import read_table
@@ -702,3 +702,60 @@ SELECT id, CAST(make_timestamp(ts * 1000) AS DATE) AS day, count(*) AS readings,
        avg(vc) FILTER (WHERE vc <> -1) AS mean_level
 FROM sr WHERE ts IS NOT NULL GROUP BY ALL
 """
+
+
+# ------------------------------------------------------ valid levels in time
+
+def valid_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readings with a level: neither missing nor a fault."""
+    return readings(spark, base_dir).where(F.col("vc") != -1)
+
+
+def sensor_alarm_episodes(spark: SparkSession, base_dir: str, default_level: int = 20) -> DataFrame:
+    """Each stretch of readings above the alarm level of the sensor's site.
+
+    A reading at or below the level ends the stretch, so the running number of
+    such readings tells stretches apart; it is computed without putting a busy
+    sensor into one task.
+    """
+    sites = read_table(spark, base_dir, "sensor_site")
+    levels = valid_readings(spark, base_dir).join(sites, "id", "left") \
+        .withColumn("alarm_level", F.coalesce("alarm_level", F.lit(default_level)))
+    above = F.col("vc") > F.col("alarm_level")
+    numbered = prefix.running(levels, ["id"], ["ts", "seq"], {"episode": ("count", F.when(~above, 1))})
+    return numbered.where(above).groupBy("id", "site", "alarm_level", "episode").agg(
+        F.min_by("seq", F.struct("ts", "seq")).alias("first_seq"), F.min("ts").alias("start_ts"),
+        F.max("ts").alias("end_ts"), F.count(F.lit(1)).alias("n"), F.max("vc").alias("vc_peak")) \
+        .select("first_seq", "id", "site", "alarm_level", "start_ts", "end_ts", "n", "vc_peak")
+
+
+SENSOR_ALARM_EPISODES_SQL = f"""
+WITH {DEDUP},
+l AS (SELECT sr.*, site, coalesce(alarm_level, 20) AS lvl FROM sr LEFT JOIN sensor_site s ON s.id = sr.id WHERE vc <> -1),
+e AS (SELECT *, count(*) FILTER (WHERE vc <= lvl) OVER (PARTITION BY id ORDER BY ts, seq ROWS UNBOUNDED PRECEDING) AS k FROM l)
+SELECT arg_min(seq, (ts, seq)) AS first_seq, id, site, lvl AS alarm_level, min(ts) AS start_ts, max(ts) AS end_ts,
+       count(*) AS n, max(vc) AS vc_peak
+FROM e WHERE vc > lvl GROUP BY id, site, lvl, k
+"""
+
+
+def sensor_hourly_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A level for every full hour between a sensor's first and last valid reading.
+
+    Each reading holds until the next one of its sensor and yields the hours in
+    between, so gaps are filled without a table of all hours and sensors.
+    """
+    held = prefix.next_row(valid_readings(spark, base_dir), ["id"], ["ts", "seq"], ["ts"], name="later")
+    until = F.coalesce(F.col("later.ts") - 1, F.col("ts"))
+    hours = patterns.ascending_range(F.ceil(F.col("ts") / HOUR_MS), F.floor(until / HOUR_MS))
+    return held.select("id", "ts", "vc", F.explode(hours).alias("hour")).select(
+        "id", event_time(F.col("hour") * HOUR_MS, MILLI).alias("t"), "vc",
+        (F.col("hour") * HOUR_MS - F.col("ts")).alias("age_ms"))
+
+
+SENSOR_HOURLY_SERIES_SQL = f"""
+WITH {DEDUP}, v AS (SELECT id, ts, arg_max(vc, seq) AS vc FROM sr WHERE vc <> -1 GROUP BY id, ts),
+b AS (SELECT id, min(ts) AS lo, max(ts) AS hi FROM v GROUP BY id),
+h AS (SELECT id, unnest(generate_series((lo + 3599999) // 3600000, hi // 3600000)) * 3600000 AS t FROM b)
+SELECT h.id, make_timestamp(h.t * 1000) AS t, v.vc, h.t - v.ts AS age_ms FROM h ASOF JOIN v ON h.id = v.id AND h.t >= v.ts
+"""

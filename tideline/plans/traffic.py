@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.time import SECOND, event_time, utc_date
@@ -431,3 +431,68 @@ SELECT cat AS category_id, CAST(make_timestamp(ts * 1000000) AS DATE) AS day,
        count(DISTINCT user_id) FILTER (WHERE behavior = 'buy') AS buy_users
 FROM f GROUP BY ALL
 """
+
+
+# ------------------------------------------------- items and buyers over time
+
+def related_items(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
+    """Per item, the ``k`` items most strongly viewed together with it.
+
+    A basket is what one user viewed on one UTC day. The score is the squared
+    number of shared baskets over the product of both items' baskets. Each pair
+    of a basket is made once, for the item with the lower id, and counted before
+    the shuffle; the counts are then turned round for the other item. Every
+    basket counts, so the work follows the number of pairs viewed together.
+    """
+    views = read_table(spark, base_dir, "behavior_log").where((F.col("behavior") == "pv") & F.col("ts").isNotNull()) \
+        .select("user_id", utc_date("ts").alias("day"), "item_id").distinct()
+    sizes = views.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"))
+    a, b = views.alias("a"), views.alias("b")
+    both = a.join(b, (F.col("a.user_id") == F.col("b.user_id")) & (F.col("a.day") == F.col("b.day"))
+                  & (F.col("a.item_id") < F.col("b.item_id"))) \
+        .groupBy(F.col("a.item_id").alias("low"), F.col("b.item_id").alias("high")).agg(F.count(F.lit(1)).alias("n_both"))
+    scored = both.join(sizes.select(F.col("item_id").alias("low"), F.col("n").alias("n_low")), "low") \
+        .join(sizes.select(F.col("item_id").alias("high"), F.col("n").alias("n_high")), "high") \
+        .withColumn("score", F.col("n_both") * F.col("n_both") / (F.col("n_low") * F.col("n_high")))
+    ends = F.array(F.struct(F.col("low").alias("item_id"), F.col("high").alias("related_id")),
+                   F.struct(F.col("high").alias("item_id"), F.col("low").alias("related_id")))
+    return ranking.top_n(scored.select("n_both", "score", F.inline(ends)), ["item_id"],
+                         [F.col("score").desc(), F.col("related_id")], k) \
+        .select("item_id", "rk", "related_id", "n_both", "score")
+
+
+RELATED_ITEMS_SQL = """
+WITH v AS (SELECT DISTINCT user_id, ts // 86400 AS d, item_id FROM behavior_log WHERE behavior = 'pv' AND ts IS NOT NULL),
+n AS (SELECT item_id, count(*) AS n FROM v GROUP BY item_id),
+p AS (SELECT a.item_id, b.item_id AS related_id, count(*) AS n_both
+      FROM v a JOIN v b ON a.user_id = b.user_id AND a.d = b.d AND a.item_id <> b.item_id GROUP BY ALL),
+s AS (SELECT p.*, CAST(n_both * n_both AS DOUBLE) / (x.n * y.n) AS score
+      FROM p JOIN n x ON x.item_id = p.item_id JOIN n y ON y.item_id = p.related_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, related_id) AS rk FROM s)
+SELECT item_id, rk, related_id, n_both, score FROM r WHERE rk <= 10
+"""
+
+
+def repeat_purchase_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Of the users who first bought on a day, how many buy on that and each later day.
+
+    Purchases are reduced to one row per user and day first, so a busy buyer has
+    at most as many rows as there are days.
+    """
+    days = read_table(spark, base_dir, "behavior_log").where((F.col("behavior") == "buy") & F.col("ts").isNotNull()) \
+        .select("user_id", utc_date("ts").alias("day")).distinct()
+    first = F.min("day").over(Window.partitionBy("user_id"))
+    buyers = days.withColumn("cohort_day", first) \
+        .groupBy("cohort_day", F.date_diff("day", "cohort_day").alias("days_later")).agg(F.count(F.lit(1)).alias("buyers"))
+    size = F.max(F.when(F.col("days_later") == 0, F.col("buyers"))).over(Window.partitionBy("cohort_day"))
+    return buyers.withColumn("cohort_size", size).select(
+        "cohort_day", "days_later", "cohort_size", "buyers", (F.col("buyers") / F.col("cohort_size")).alias("share"))
+
+
+REPEAT_PURCHASE_COHORTS_SQL = """
+WITH b AS (SELECT DISTINCT user_id, ts // 86400 AS d FROM behavior_log WHERE behavior = 'buy' AND ts IS NOT NULL),
+f AS (SELECT user_id, min(d) AS c FROM b GROUP BY user_id), s AS (SELECT c, count(*) AS n FROM f GROUP BY c)
+SELECT CAST(make_timestamp(f.c * 86400000000) AS DATE) AS cohort_day, CAST(b.d - f.c AS INTEGER) AS days_later,
+       s.n AS cohort_size, count(*) AS buyers, count(*) / s.n AS share
+FROM b JOIN f ON f.user_id = b.user_id JOIN s ON s.c = f.c GROUP BY f.c, b.d, s.n
+"""

@@ -45,11 +45,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and cut-lineage tables.
 
     Uses ``spark.checkpoint.dir`` when the cluster names one. Only when it is
-    unset (local runs and tests) a fresh folder under the system temp dir is
-    created and recorded in the session, so later calls agree.
+    unset in a local run, as in tests, a fresh folder under the system temp dir
+    is created and recorded in the session, so later calls agree. A cluster
+    must name a folder that all its executors share.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext._jsc.sc().isLocal():
+            raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tideline-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():

@@ -37,6 +37,11 @@ SCHEMAS: dict[str, T.StructType] = {
     "cube_fact": _schema(("seq", L), ("a", S), ("b", S), ("c", S), ("d", S),
                          ("ts", L), ("score", I)),
     "rule_switch": _schema(("seq", L), ("ts", L), ("switch_value", S)),
+    # Catalogs and amounts (in cents) that go with the logs.
+    "sensor_site": _schema(("id", S), ("site", S), ("alarm_level", I)),
+    "order_amount": _schema(("order_id", L), ("amount", L)),
+    "receipt_amount": _schema(("seq", L), ("amount", L)),
+    "reading_clock": _schema(("seq", L), ("proc_ts", L)),
 }
 
 # Time unit of each log's ``ts`` column: 1 for seconds, 1000 for milliseconds.
