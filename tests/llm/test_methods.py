@@ -11,7 +11,9 @@ from tideline.llm import components, languages, mixing, near_duplicates, nearest
 RNG = np.random.default_rng(0)
 
 
-def test_near_duplicates_match_all_pairs(spark):
+@pytest.mark.parametrize("block", [256, 8])
+def test_near_duplicates_match_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
     base = [f"w{i}" for i in RNG.integers(0, 10_000, 120)]
     texts = [" ".join(base)] * 3
     for i in range(300):  # copies on both sides of the limit

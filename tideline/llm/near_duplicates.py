@@ -151,6 +151,35 @@ def _linker(shingle_words: int, percent: int):
     return link
 
 
+def _with_first(placed: DataFrame) -> DataFrame:
+    """Blocks of about BLOCK sets of a bucket, each with the bucket's first set: set_id, block."""
+    parts = F.ceil(F.col("n") / BLOCK).cast("int")
+    own = F.array(F.pmod(F.xxhash64("set_id"), parts).cast("int"))
+    everywhere = F.sequence(F.lit(0), parts - 1)
+    return placed.withColumn("part", F.explode(F.when(F.col("set_id") == F.col("first"), everywhere).otherwise(own))) \
+        .select("set_id", F.xxhash64("bucket", "part").alias("block"))
+
+
+def _still_apart(placed: DataFrame, roots: DataFrame) -> DataFrame:
+    """Blocks in which the sets of a bucket meet all those that they are not connected to yet.
+
+    Most sets of a large bucket are connected by now and need not meet again.
+    The rest is dealt to groups that meet each other and the groups of the most.
+    """
+    rooted = kept(placed.join(roots, placed.set_id == roots.node, "left")
+                  .select("bucket", "set_id", F.coalesce("root", "set_id").alias("root")), "rooted")
+    most = rooted.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("n")) \
+        .groupBy("bucket").agg(F.max(F.struct("n", "root")).alias("most"), F.sum("n").alias("all")) \
+        .select("bucket", F.col("most.root").alias("most_root"), F.ceil(F.col("most.n") / BLOCK).cast("int").alias("most_groups"),
+                F.ceil((F.col("all") - F.col("most.n")) / BLOCK).cast("int").alias("rest_groups")).where("rest_groups > 0")
+    in_most = F.col("root") == F.col("most_root")
+    mine = F.when(in_most, F.col("rest_groups") + F.pmod(F.xxhash64("set_id"), "most_groups")) \
+        .otherwise(F.pmod(F.xxhash64("set_id"), "rest_groups")).cast("int")
+    last = F.when(in_most, F.col("rest_groups")).otherwise(F.col("rest_groups") + F.col("most_groups")) - 1
+    return rooted.join(most, "bucket").withColumn("mine", mine).withColumn("other", F.explode(F.sequence(F.lit(0), last))) \
+        .select("set_id", F.xxhash64("bucket", F.least("mine", "other"), F.greatest("mine", "other")).alias("block"))
+
+
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 75) -> DataFrame:
     """One row per document with its group: doc_id, n_shingles, component_id, kept.
 
@@ -160,7 +189,9 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
 
     Equal sets are joined first, by their hash, so thousands of exact copies
     count as one set. Large buckets are compared in blocks of about 256 sets,
-    each block with each other, so that no task holds a whole bucket.
+    so that no task holds a whole bucket. The bucket's first set is in each of
+    them and connects what is alike; only sets that are not connected by then
+    meet all other blocks. Work thus grows with a group's size, not its square.
 
     A null, empty or blank text has no shingles and is linked with nothing.
     Repeated rows are copies of each other and share their group; all of them
@@ -176,22 +207,25 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_id", "bands")).alias("first"))
         .select("set_id", "first.*"), "sets")
 
+    def links_in(members: DataFrame) -> DataFrame:
+        """Links between sets that share a block."""
+        members = kept(members, "members")
+        # Written first, so that Spark knows its size and does not shuffle all texts for a few.
+        wanted = kept(sets.join(members.select("set_id").distinct(), "set_id", "left_semi")
+                      .select("set_id", "doc_id", "text_id"), "wanted")
+        wanted_texts = texts.alias("t").join(
+            wanted.alias("w"), (F.col("t.text_id") == F.col("w.text_id")) & F.col("t.doc_id").eqNullSafe(F.col("w.doc_id"))) \
+            .select("set_id", "text")
+        return members.join(wanted_texts, "set_id").repartition("block").sortWithinPartitions("block") \
+            .select("block", "set_id", "text").mapInArrow(_linker(shingle_words, percent), "a long, b long")
+
     placed = sets.select("set_id", F.explode("bands").alias("bucket"))
-    buckets = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("set_id")).alias("who")) \
-        .where("n > 1").groupBy("n", "who").agg(F.min("bucket").alias("bucket"))
-    parts = F.ceil(F.col("n") / BLOCK).cast("int")
-    members = placed.join(kept(buckets, "buckets"), "bucket") \
-        .withColumn("mine", F.pmod(F.xxhash64("set_id"), parts).cast("int")) \
-        .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1))) \
-        .select("set_id", F.xxhash64("bucket", F.least("mine", "other"), F.greatest("mine", "other")).alias("block"))
-    members = kept(members, "members")
-    wanted = sets.join(members.select("set_id").distinct(), "set_id", "left_semi").select("set_id", "doc_id", "text_id")
-    wanted_texts = texts.alias("t").join(
-        wanted.alias("w"), (F.col("t.text_id") == F.col("w.text_id")) & F.col("t.doc_id").eqNullSafe(F.col("w.doc_id"))) \
-        .select("set_id", "text")
-    links = members.join(wanted_texts, "set_id").repartition("block").sortWithinPartitions("block") \
-        .select("block", "set_id", "text").mapInArrow(_linker(shingle_words, percent), "a long, b long")
-    roots = connected_components(links, "a", "b")
+    buckets = kept(placed.groupBy("bucket").agg(
+        F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("set_id")).alias("who"), F.min("set_id").alias("first"))
+        .where("n > 1").groupBy("n", "who", "first").agg(F.min("bucket").alias("bucket")), "buckets")
+    roots = connected_components(links_in(_with_first(placed.join(buckets, "bucket"))), "a", "b")
+    apart = _still_apart(placed.join(buckets.where(F.col("n") > BLOCK), "bucket"), roots)
+    roots = connected_components(roots.toDF("a", "b").unionByName(links_in(apart)), "a", "b")
 
     rooted = sets.join(roots, sets.set_id == roots.node, "left") \
         .select("set_id", "doc_id", F.coalesce("root", "set_id").alias("root"))
