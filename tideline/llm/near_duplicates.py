@@ -207,25 +207,26 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_id", "bands")).alias("first"))
         .select("set_id", "first.*"), "sets")
 
+    def with_document(members: DataFrame) -> DataFrame:
+        """Members of blocks with the document that has their text."""
+        return kept(members.join(sets.select("set_id", "doc_id", "text_id"), "set_id"), "members")
+
     def links_in(members: DataFrame) -> DataFrame:
         """Links between sets that share a block."""
-        members = kept(members, "members")
-        # Written first, so that Spark knows its size and does not shuffle all texts for a few.
-        wanted = kept(sets.join(members.select("set_id").distinct(), "set_id", "left_semi")
-                      .select("set_id", "doc_id", "text_id"), "wanted")
-        wanted_texts = texts.alias("t").join(
-            wanted.alias("w"), (F.col("t.text_id") == F.col("w.text_id")) & F.col("t.doc_id").eqNullSafe(F.col("w.doc_id"))) \
-            .select("set_id", "text")
-        return members.join(wanted_texts, "set_id").repartition("block").sortWithinPartitions("block") \
-            .select("block", "set_id", "text").mapInArrow(_linker(shingle_words, percent), "a long, b long")
+        return texts.alias("t").join(members.alias("m"), (F.col("t.text_id") == F.col("m.text_id"))
+                                     & F.col("t.doc_id").eqNullSafe(F.col("m.doc_id"))) \
+            .select("block", "set_id", "text").repartition("block").sortWithinPartitions("block") \
+            .mapInArrow(_linker(shingle_words, percent), "a long, b long")
 
     placed = sets.select("set_id", F.explode("bands").alias("bucket"))
     buckets = kept(placed.groupBy("bucket").agg(
         F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("set_id")).alias("who"), F.min("set_id").alias("first"))
         .where("n > 1").groupBy("n", "who", "first").agg(F.min("bucket").alias("bucket")), "buckets")
-    roots = connected_components(links_in(_with_first(placed.join(buckets, "bucket"))), "a", "b")
+    # A share of all texts is compared here, so they are shuffled at every size of the corpus.
+    members = with_document(_with_first(placed.join(buckets, "bucket"))).hint("merge")
+    roots = connected_components(links_in(members), "a", "b")
     apart = _still_apart(placed.join(buckets.where(F.col("n") > BLOCK), "bucket"), roots)
-    roots = connected_components(roots.toDF("a", "b").unionByName(links_in(apart)), "a", "b")
+    roots = connected_components(roots.toDF("a", "b").unionByName(links_in(with_document(apart))), "a", "b")
 
     rooted = sets.join(roots, sets.set_id == roots.node, "left") \
         .select("set_id", "doc_id", F.coalesce("root", "set_id").alias("root"))
