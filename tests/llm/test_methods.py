@@ -64,6 +64,21 @@ def test_frequent_lines_are_removed_but_once(spark):
     assert "menu0" in quality.judge(docs).where("doc_id = 99").first()["clean_text"]
 
 
+def test_repeated_blocks_are_removed_from_large_hosts_but_near_copies_stay(spark):
+    prose = lambda n: " ".join("".join(RNG.choice(list("abcdefgh"), 6)) for _ in range(n))
+    block, article = [prose(20) for _ in range(3)], [prose(12) for _ in range(10)]
+    texts = [prose(60) for _ in range(400)]
+    texts += ["\n".join([*block, prose(40), prose(40)]) for _ in range(30)]
+    for i in range(60):
+        near = [line.split() for line in article]
+        near[i % 10][int(RNG.integers(12))] = f"edit{'abcdefgh'[i % 8]}{'abcdefgh'[i // 8]}"
+        texts.append("\n".join(map(" ".join, near)))
+    found = quality.judge(spark.createDataFrame([(i, t, "site") for i, t in enumerate(texts)], "doc_id long, text string, source string"))
+    clean = {r["doc_id"]: r["clean_text"] for r in found.collect()}
+    assert [sum(line in clean[i] for i in range(400, 430)) for line in block] == [1, 1, 1]
+    assert all(clean[i] == texts[i] for i in range(430, 490))
+
+
 def test_viterbi_finds_the_best_path():
     scores = RNG.normal(size=(14, 3)).astype(np.float32)
     bounds = np.array([0, 5, 5, 12, 14])

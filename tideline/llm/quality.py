@@ -1,8 +1,8 @@
 """Quality rules for documents, written with Spark's own functions only.
 
 Base rules judge a document by itself: its length and its repeated phrases. The
-line rule judges it against its host: lines that a large share of the host's
-documents carry (menus, banners, notices) are removed, and a document of which
+line rule judges it against its host: lines that the host repeats in many
+different places (menus, banners, notices) are removed, and a document of which
 little else is left is rejected.
 """
 
@@ -10,13 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tideline.llm.tables import kept, read
 
 SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
+#: Near copies of one text have a line in fewer places than this, apart from places that only one of them has.
+MANY_PLACES = 100
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -60,76 +62,96 @@ def _lines(text: Column) -> Column:
     return F.filter(F.split(text, "\n"), lambda line: F.length(F.btrim(line, F.lit(SPACE))) > 0)
 
 
-def line_hash(line: Column) -> Column:
-    """Hash of a line without case, digits and spacing, so that counters and dates don't hide a repeat."""
+def _plain(line: Column) -> Column:
+    """A line without case, digits and spacing, so that counters and dates don't hide a repeat."""
     plain = F.regexp_replace(F.lower(F.btrim(line, F.lit(SPACE))), r"[ \t\x0B\f\r]+", " ")
-    return F.xxhash64(F.regexp_replace(plain, "[0-9]", "0"))
+    return F.regexp_replace(plain, "[0-9]", "0")
 
 
-def frequent_lines(docs: DataFrame, host: str, max_share: float, max_docs: int) -> DataFrame:
-    """Per host, the lines found in too many of its documents, each with its first text.
+def _text_lines(docs: DataFrame, host: str) -> DataFrame:
+    """The lines of every distinct text of a host: text_id, at, line, n_words, and hashes of the first and last three words.
 
-    Columns: host (nulls form one host), lines array<struct<line, first_text>>.
-    Equal texts count as one document. A host has fewer such lines than its
-    documents have lines on average, divided by ``max_share``.
+    ``text_id`` and ``line`` are hashes that include the host.
     """
-    named = docs.select(F.col(host).alias("host"), F.xxhash64("text").alias("text_id"), "text").where("text is not null")
-    lines = named.select("host", "text_id", F.explode(F.array_distinct(F.transform(_lines(F.col("text")), line_hash)))
-                         .alias("line"))
-    per_line = lines.distinct().groupBy("host", "line").agg(F.count(F.lit(1)).alias("n"), F.min("text_id").alias("first_text")) \
-        .where(F.col("n") > max_docs)
-    per_host = named.select("host", "text_id").distinct().groupBy("host").agg(F.count(F.lit(1)).alias("texts"))
-    return per_line.alias("l").join(per_host.alias("h"), F.col("l.host").eqNullSafe(F.col("h.host"))) \
-        .where(F.col("n") > max_share * F.col("texts")) \
-        .groupBy("l.host").agg(F.collect_list(F.struct("line", "first_text")).alias("lines"))
-
-
-def judge(docs: DataFrame, host: str = "source", max_share: float = 0.1, max_docs: int = 10,
-          least_left: float = 0.2) -> DataFrame:
+    def facts(line: Column) -> Column:
+        return _let(_plain(line), lambda x: F.struct(
+            F.xxhash64(F.col(host), x).alias("line"), F.hash(F.substring_index(x, " ", 3)).alias("head"),
+            F.hash(F.substring_index(x, " ", -3)).alias("tail"), (_count_of(x, " ") + 1).cast("int").alias("n_words")))
+
+    return docs.where("text is not null").select(
+        F.xxhash64(host, "text").alias("text_id"), F.posexplode(F.transform(_lines(F.col("text")), facts)).alias("at", "own")) \
+        .select("text_id", "at", "own.*").distinct()
+
+
+def repeated_lines(docs: DataFrame, host: str, max_places: int) -> DataFrame:
+    """Per text, the lines to remove because its host repeats them: text_id, lines and their n_words.
+
+    A line is one that the host repeats if it stands in more than ``max_places``
+    places, however large the host is. A place is told by the three words next to
+    it, before or after, beyond all other lines that are common. Near copies of a
+    text have a line in few places, again and again, and keep what they share: a
+    line also needs half as many places as texts, or ``MANY_PLACES`` that several
+    texts have. The text with the smallest id keeps each line.
+    """
+    lines = kept(_text_lines(docs, host), "lines")
+    common = lines.groupBy("line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > max_places)
+    marked = lines.join(common, "line", "left").withColumn("common", F.col("n").isNotNull())
+    down = Window.partitionBy("text_id").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    up = Window.partitionBy("text_id").orderBy(F.desc("at")).rowsBetween(Window.unboundedPreceding, -1)
+    found = kept(marked.select(
+        "text_id", "line", "n_words", "common",
+        F.last(F.when(~F.col("common"), F.col("tail")), ignorenulls=True).over(down).alias("before"),
+        F.last(F.when(~F.col("common"), F.col("head")), ignorenulls=True).over(up).alias("after"))
+        .where("common").drop("common"), "common-lines")
+    sides = F.array(*(F.struct(F.lit(i).alias("side"), F.col(c).cast("long").alias("value"))
+                      for i, c in enumerate(("before", "after", "text_id"))))
+    count = lambda side, least=1: F.count(F.when((F.col("side") == side) & (F.col("n") >= least), F.lit(1)))
+    repeated = found.select("line", F.explode(sides).alias("of")).select("line", "of.*") \
+        .groupBy("line", "side", "value").agg(F.count(F.lit(1)).alias("n")).groupBy("line").agg(
+        F.greatest(count(0), count(1)).alias("places"), F.greatest(count(0, 2), count(1, 2)).alias("shared"), count(2).alias("texts"),
+        F.min(F.when(F.col("side") == 2, F.col("value"))).alias("first_text")) \
+        .where((F.col("places") > max_places) & ((2 * F.col("places") >= F.col("texts")) | (F.col("shared") >= MANY_PLACES)))
+    return found.join(repeated, "line").where("text_id != first_text").groupBy("text_id").agg(
+        F.collect_set("line").alias("lines"), F.sum("n_words").alias("n_words"))
+
+
+def judge(docs: DataFrame, host: str = "source", max_places: int = 10, least_left: float = 0.2) -> DataFrame:
     """``docs`` with the verdict of the rules in added columns.
 
     - ``n_words``, ``word_chars`` (code points in words), ``n_symbols``,
       ``n_dup_lines`` (lines with a word that equal an earlier one) and
       ``n_repeat_words``: counts over the whole text.
     - ``base_failed``: fewer than 50 words, or over half of them in repeated runs of three.
-    - ``clean_text``: the text without the lines that more than ``max_docs`` and
-      a share of more than ``max_share`` of the host's distinct texts carry. One
-      text of the host keeps each such line, so no content is lost.
+    - ``clean_text``: the text without the lines that the host repeats in more
+      than ``max_places`` places (see ``repeated_lines``). One text of the host
+      keeps each such line, so no content is lost.
     - ``kept``: not ``base_failed``, and at least ``least_left`` of the words are left.
 
     A null text has no words and fails. Rows without a host form one host.
     Repeated rows get equal verdicts. Added columns replace those of the same name.
     """
-    common = kept(frequent_lines(docs, host, max_share, max_docs), "frequent-lines") \
-        .select(F.col("host").alias("_host"), F.col("lines").alias("_lines"))
-    joined = docs.join(common, docs[host].eqNullSafe(F.col("_host")), "left")
+    gone = kept(repeated_lines(docs, host, max_places), "repeated-lines") \
+        .select(F.col("text_id").alias("_id"), F.col("lines").alias("_lines"), F.col("n_words").alias("_gone"))
     text = F.coalesce("text", F.lit(""))
-    own = words(text)
-
-    def dropped() -> Column:
-        others = F.transform(F.filter("_lines", lambda x: x["first_text"] != F.xxhash64("text")), lambda x: x["line"])
-        return F.array_intersect(F.transform(_lines(text), line_hash), others)
-
-    def clean() -> Column:
-        return _let(dropped(), lambda gone: F.when(F.size(gone) == 0, text).otherwise(F.array_join(
-            F.filter(F.split(text, "\n"), lambda line: ~F.array_contains(gone, line_hash(line))), "\n")))
-
-    measured = joined.withColumn("clean_text", F.when(F.col("_lines").isNull() | F.col("text").isNull(), F.col("text"))
-                                 .otherwise(clean()))
     lines = _lines(text)
-    counts = _let(own, lambda w: F.struct(
+    counts = _let(words(text), lambda w: F.struct(
         F.size(w).cast("long").alias("n_words"), F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
         repeated_words(w).alias("n_repeat_words")))
-    measured = measured.withColumns({
+    measured = docs.withColumns({
+        "_text_id": F.xxhash64(host, "text"),
         "_counts": counts,
         "n_symbols": _count_of(text, SYMBOLS),
         "n_dup_lines": _let(lines, lambda x: (F.size(x) - F.size(F.array_distinct(x))).cast("long")),
-        "_left": F.when(F.col("_lines").isNull(), F.lit(None)).otherwise(F.size(words(F.coalesce("clean_text", F.lit(""))))),
-    }).withColumns({name: F.col("_counts")[name] for name in ("n_words", "word_chars", "n_repeat_words")})
+    }).withColumns({name: F.col("_counts")[name] for name in ("n_words", "word_chars", "n_repeat_words")}).drop("_counts")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return measured.withColumn("base_failed", failed).withColumn(
-        "kept", ~F.col("base_failed") & (F.coalesce("_left", "n_words") >= least_left * F.col("n_words"))) \
-        .drop("_host", "_lines", "_counts", "_left")
+    clean = F.array_join(F.filter(F.split("text", "\n"), lambda line: ~F.array_contains(
+        "_lines", F.xxhash64(F.col(host), _plain(line)))), "\n")
+    left = F.col("n_words") - F.coalesce("_gone", F.lit(0))
+    return measured.join(gone, F.col("_text_id") == F.col("_id"), "left") \
+        .withColumn("clean_text", F.when(F.col("_lines").isNull() | F.col("text").isNull(), F.col("text")).otherwise(clean)) \
+        .withColumn("base_failed", failed) \
+        .withColumn("kept", ~F.col("base_failed") & (left >= least_left * F.col("n_words"))) \
+        .drop("_text_id", "_id", "_lines", "_gone")
 
 
 def keep_good(docs: DataFrame) -> DataFrame:
