@@ -1,12 +1,15 @@
 """The methods against brute force, on small tables that the tests make."""
 
 import itertools
+import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from tideline.llm import components, languages, mixing, near_duplicates, nearest, packing, quality, sharding, token_files
+from tideline.llm import components, encoding, languages, mixing, near_duplicates, nearest, packing, quality, sharding, token_files
 
 RNG = np.random.default_rng(0)
 
@@ -152,3 +155,12 @@ def test_search_matches_brute_force():
         all_scores = data @ data[row]
         best = [i for i in np.lexsort((ids, -all_scores)) if i != row][:20]
         assert found.tolist() == ids[best].tolist() and scores.tolist() == all_scores[best].tolist()
+
+@pytest.mark.parametrize("name", ["word_bpe_49k", "byte_bpe_50k"])
+def test_added_tokens_in_texts_are_read_as_the_tokenizer_does(name):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], f"{name}.json")
+    texts = ["<|ENDOFTEXT|> a", "see <|endoftext|> here", "See<|endoftext|><|startoftext|>it.", "ends in <|endof", "text|> begins",
+             None, "<|endoftext|>", "plain <|EndOfText|> words", "a  <|endoftext|>  b"]
+    found = [e.ids[a:b].tolist() for e in encoding.Encoder(path).encode(pa.array(texts)) for a, b in zip(e.bounds, e.bounds[1:])]
+    plain = Tokenizer.from_file(path)
+    assert found == [plain.encode(t or "", add_special_tokens=False).ids for t in texts]

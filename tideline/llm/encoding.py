@@ -8,6 +8,7 @@ and the ids of each piece are remembered. The result equals encoding the whole t
 from __future__ import annotations
 
 import functools
+import re
 from typing import NamedTuple
 
 import numpy as np
@@ -33,7 +34,7 @@ class Encoded(NamedTuple):
 
 
 class Encoder:
-    """Encodes Arrow texts with a tokenizer file; special tokens are neither added nor read from the text.
+    """Encodes Arrow texts with a tokenizer file as it is; special tokens are read from the text, but none are added.
 
     Made for byte-pair tokenizers of two kinds: those that drop white space, and
     byte-level ones that join one space with the word after it.
@@ -41,7 +42,7 @@ class Encoder:
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.drops_space = not self._ids(["\n \n"])[0]
         self._forget()
 
@@ -51,7 +52,9 @@ class Encoder:
         self.sizes = np.zeros(0, np.int64)
         self.parts = np.zeros(0, np.int32)
 
-    def _ids(self, texts: list[str]) -> list[list[int]]:
+    def _ids(self, texts: list[str], whole: bool = False) -> list[list[int]]:
+        """Ids of whole texts, or of pieces, where an added token is plain text: pieces are remembered without case."""
+        self.tokenizer.encode_special_tokens = not whole
         return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _piece_ids(self, pieces: list[str]) -> list[list[int]]:
@@ -93,9 +96,13 @@ class Encoder:
         return cuts[:-1], cuts[1:]
 
     def _odd_texts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Texts with white space beyond ASCII, which may join the white space around it."""
+        """Texts to encode whole: with an added token, or with white space beyond ASCII, which may join that around it."""
+        raw = data.tobytes()
+        hits = [m.span() for token in self.added if token in raw for m in re.finditer(re.escape(token), raw)]
+        first, last = np.searchsorted(offsets, np.array(hits, np.int64).reshape(-1, 2) - [0, 1], "right").T - 1
+        with_token = np.unique(first[first == last])
         if self.drops_space:
-            return np.zeros(0, np.int64)
+            return with_token
         at = np.flatnonzero(_SPACE_LEADS[data])
         at = at[at + 1 < len(data)]
         first, second = data[at], data[at + 1]
@@ -104,7 +111,7 @@ class Encoder:
             | (first == 0xE2) & ((second == 0x80) & ((third <= 0x8A) | (third == 0xA8) | (third == 0xA9) | (third == 0xAF))
                                  | (second == 0x81) & (third == 0x9F)) \
             | (first == 0xE3) & (second == 0x80) & (third == 0x80)
-        return np.unique(np.searchsorted(offsets, at[odd], "right") - 1)
+        return np.union1d(with_token, np.searchsorted(offsets, at[odd], "right") - 1)
 
     def _learn(self, keys: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
         raw = data.tobytes()
@@ -137,7 +144,7 @@ class Encoder:
         if len(odd):
             parts = [ids[s:e] for s, e in zip(bounds, bounds[1:])]
             texts = [data[offsets[i]:offsets[i + 1]].tobytes().decode("utf-8") for i in odd]
-            for i, own in zip(odd, self._ids(texts)):
+            for i, own in zip(odd, self._ids(texts, whole=True)):
                 parts[i] = np.array(own, np.int32)
             ids = np.concatenate(parts)
             bounds = np.concatenate([[0], np.cumsum([len(p) for p in parts])])
