@@ -45,11 +45,16 @@ _LOWER[tx.SPACES] = 32
 
 
 class LanguageModel(NamedTuple):
-    """``scores[bucket, language]``: log of a sequence's share; ``scripts[script, language]``: whether it is used."""
+    """``scores[bucket, language]``: log of a sequence's share; ``scripts[script, language]``: whether it is used.
+
+    ``usual[language]`` and ``chance[language]``: mean score a byte of unseen text in it, and of random bytes.
+    """
 
     languages: list[str]
     scores: np.ndarray
     scripts: np.ndarray
+    usual: np.ndarray
+    chance: np.ndarray
 
 
 def _sequence_buckets(data: np.ndarray) -> np.ndarray:
@@ -94,7 +99,7 @@ def learn_languages(labelled: DataFrame, column: str = "lang", docs_per_language
         F.col(column).cast("string").alias("label"), "text", F.xxhash64("text", "doc_id").alias("_hash"))
     sizes = {r["label"]: r["n"] for r in rows.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not sizes:
-        return LanguageModel([], np.zeros((1 << BUCKET_BITS, 0), np.float32), np.ones((16, 0), bool))
+        return LanguageModel([], np.zeros((1 << BUCKET_BITS, 0), np.float32), np.ones((16, 0), bool), np.zeros(0), np.zeros(0))
     share = F.lit(1.0)
     for label, n in sizes.items():
         share = F.when(F.col("label") == label, F.lit(min(1.0, docs_per_language / n))).otherwise(share)
@@ -106,10 +111,12 @@ def learn_languages(labelled: DataFrame, column: str = "lang", docs_per_language
     table[counts["slot"], np.searchsorted(languages, counts["label"])] = counts["n"]
     sequences, scripts = table[:1 << BUCKET_BITS], table[1 << BUCKET_BITS:]
     scores = np.log((sequences + 0.1) / (sequences.sum(0) + 0.1 * len(sequences))).astype(np.float32)
+    unseen = np.log((np.maximum(sequences - 1, 0) + 0.1) / (sequences.sum(0) + 0.1 * len(sequences)))
+    usual = (sequences * unseen).sum(0) / np.maximum(sequences.sum(0), 1)
     scripts[0] = 0
     used = scripts >= 0.01 * np.maximum(scripts.sum(0), 1)
     used[~used.any(1)] = True
-    return LanguageModel(languages, scores, used)
+    return LanguageModel(languages, scores, used, usual, scores.mean(0))
 
 
 def best_path(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndarray:
@@ -149,7 +156,7 @@ def best_path(scores: np.ndarray, bounds: np.ndarray, penalty: float) -> np.ndar
     return labels
 
 
-def _labeller(model: LanguageModel, penalty: float):
+def _labeller(model: LanguageModel, penalty: float, with_fit: bool):
     spans_type = pa.list_(pa.struct([("lang", pa.string()), ("first_word", pa.int64()), ("n_words", pa.int64())]))
     names = np.array(model.languages, object)
 
@@ -190,40 +197,51 @@ def _labeller(model: LanguageModel, penalty: float):
                 [pa.array(names[labels[firsts]], pa.string()), pa.array(firsts - bounds[owner[firsts]], pa.int64()),
                  pa.array(lengths, pa.int64())], ["lang", "first_word", "n_words"]))
             share = mass.max(1, initial=0) / np.maximum(all_mass, 1)
+            above = scores[np.arange(len(labels)), labels] - weight * model.chance[labels]
+            room = np.bincount(owner, weight * (model.usual - model.chance)[labels], len(counts))
+            fit = np.bincount(owner, np.where(weight > 0, above, 0), len(counts)) / np.maximum(room, 1e-9)
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(i) for i in range(batch.num_columns - 1)),
                  pa.array(np.where(known, names[best], "und"), pa.string()),
-                 pa.array(np.where(known, share, 0.0)), spans.cast(spans_type)],
-                names=[*batch.schema.names[:-1], "lang_pred", "lang_score", "lang_spans"])
+                 pa.array(np.where(known, share, 0.0)), spans.cast(spans_type), *([pa.array(fit)] if with_fit else [])],
+                names=[*batch.schema.names[:-1], "lang_pred", "lang_score", "lang_spans", *(["lang_fit"] if with_fit else [])])
 
     return label
 
 
-def label_languages(docs: DataFrame, model: LanguageModel, penalty: float = 12.0) -> DataFrame:
+def label_languages(docs: DataFrame, model: LanguageModel, penalty: float = 12.0, with_fit: bool = False) -> DataFrame:
     """``docs`` with ``lang_pred``, ``lang_score`` and ``lang_spans``.
 
     ``lang_pred`` is the language of most of the text's bytes in words and
     ``lang_score`` its share, 0 to 1. A null text, or one without a letter, gets
     ``und`` and 0; so does every text if the model knows no language.
-    ``lang_spans`` lists runs of words of one language. Other columns pass
-    unchanged; those with one of the added names are replaced.
+    ``lang_spans`` lists runs of words of one language. ``with_fit`` adds
+    ``lang_fit``: how well the words fit their languages, from 0 for random bytes
+    to 1 for usual text. Other columns pass unchanged; those with one of the added
+    names are replaced.
     """
-    added = ["lang_pred", "lang_score", "lang_spans"]
+    added = ["lang_pred", "lang_score", "lang_spans", *(["lang_fit"] if with_fit else [])]
     rest = [c for c in docs.columns if c not in added]
     if not model.languages:
         return docs.select(rest).withColumns({
             "lang_pred": F.lit("und"), "lang_score": F.lit(0.0),
-            "lang_spans": F.array().cast("array<struct<lang:string,first_word:bigint,n_words:bigint>>")})
+            "lang_spans": F.array().cast("array<struct<lang:string,first_word:bigint,n_words:bigint>>"),
+            **({"lang_fit": F.lit(0.0)} if with_fit else {})})
     texts = docs.select(*rest, F.col("text").rlike(r"\p{L}").alias("_has_letter"))
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in texts.schema[:-1]),
                         "lang_pred string, lang_score double",
-                        "lang_spans array<struct<lang:string,first_word:bigint,n_words:bigint>>"])
-    return texts.mapInArrow(_labeller(model, penalty), schema)
+                        "lang_spans array<struct<lang:string,first_word:bigint,n_words:bigint>>", *(["lang_fit double"] if with_fit else [])])
+    return texts.mapInArrow(_labeller(model, penalty, with_fit), schema)
 
 
-def keep_known_languages(docs: DataFrame, model: LanguageModel, least_share: float = 0.5) -> DataFrame:
-    """Documents with a language that holds at least ``least_share`` of the text; columns as in ``docs``."""
-    return label_languages(docs, model).where((F.col("lang_pred") != "und") & (F.col("lang_score") >= least_share)) \
+def keep_known_languages(docs: DataFrame, model: LanguageModel, least_share: float = 0.5, least_fit: float = 0.5) -> DataFrame:
+    """Documents with a learned language that holds at least ``least_share`` of the text; columns as in ``docs``.
+
+    Text in a language or script that the model has not learned fits none of its
+    languages (``lang_fit`` below ``least_fit``) and is left out.
+    """
+    return label_languages(docs, model, with_fit=True).where(
+        (F.col("lang_pred") != "und") & (F.col("lang_score") >= least_share) & (F.col("lang_fit") >= least_fit)) \
         .select(docs.columns)
 
 
