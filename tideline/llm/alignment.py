@@ -12,9 +12,10 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import itertools
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -41,12 +42,15 @@ _ALIGNED = ("block long, text_key binary, n_a long, n_b long, n_groups long, n_l
 
 
 class Pieces(NamedTuple):
-    """Aligned pieces of text: ``links[starts[i]:starts[i] + measures[i, 3]]`` are the linked id pairs of piece ``i``."""
+    """Aligned pieces: piece ``i`` owns ``links[starts[i]:starts[i] + measures[i, 3]]``, pairs of ids as ``a << 32 | b``.
 
-    known: dict[str, int]
-    groups: list[str | None]
-    measures: list[tuple[int, int, int, int]]
-    links: list[list[int]]
+    A piece that a tokenizer doesn't give back byte by byte has no links.
+    """
+
+    groups: list[bytes]
+    measures: np.ndarray
+    starts: np.ndarray
+    links: np.ndarray
 
 
 def _letter_bytes() -> dict[str, int]:
@@ -56,6 +60,16 @@ def _letter_bytes() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
+def _flat(ids: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+    return np.fromiter(itertools.chain.from_iterable(ids), np.int64, int(sizes.sum())), sizes
+
+
+def _labels(ids: int, last: str) -> np.ndarray:
+    """How each id is written inside a group (row 0) and as the last of its side (row 1)."""
+    return np.array([[b"%d," % i for i in range(ids)], [b"%d%s" % (i, last.encode()) for i in range(ids)]], object)
+
+
 class Aligner:
     """Aligns a byte-level tokenizer A (a ``tokenizers`` file) with a SentencePiece model B."""
 
@@ -64,61 +78,65 @@ class Aligner:
         self.a.encode_special_tokens = True
         letters = _letter_bytes()
         vocabulary = self.a.get_vocab(with_added_tokens=True)
-        self.bytes_a = {i: bytes(letters[c] for c in token) if set(token) <= letters.keys() else token.encode()
-                        for token, i in vocabulary.items()}
+        self.bytes_a = [b""] * (max(vocabulary.values()) + 1)
+        for token, i in vocabulary.items():
+            self.bytes_a[i] = bytes(letters[c] for c in token) if set(token) <= letters.keys() else token.encode()
         self.b = spm.SentencePieceProcessor(model_file=path_b)
         self.bytes_b = []
         for i in range(self.b.get_piece_size()):
             piece = self.b.id_to_piece(i)
             code = _BYTE_PIECE.fullmatch(piece) if self.b.is_byte(i) else None
             self.bytes_b.append(bytes([int(code[1], 16)]) if code else piece.replace("▁", " ").encode())
+        self.sizes = [np.array([len(x) for x in side], np.int64) for side in (self.bytes_a, self.bytes_b)]
+        self.labels = _labels(len(self.bytes_a), "|"), _labels(len(self.bytes_b), ";")
         self.forget()
 
     def forget(self) -> None:
-        self.pieces = Pieces({}, [], [], [])
-
-    def _align(self, text: str, ids_a: list[int], ids_b: list[int]) -> tuple[str | None, tuple, list[int]]:
-        """Groups as text, the four counts, and linked ids as ``a << 32 | b``; no groups if the bytes differ."""
-        parts_a, parts_b = [self.bytes_a[i] for i in ids_a], [self.bytes_b[i] for i in ids_b]
-        whole = text.encode()
-        if b"".join(parts_a) != whole or b"".join(parts_b) != whole:
-            return None, (0, 0, 0, 0), []
-        groups, links = [], []
-        i = j = first_a = first_b = 0
-        end_a, end_b = len(parts_a[0]), len(parts_b[0])
-        while True:
-            links.append(ids_a[i] << 32 | ids_b[j])
-            if end_a == end_b:
-                groups.append(",".join(map(str, ids_a[first_a:i + 1])) + "|" + ",".join(map(str, ids_b[first_b:j + 1])))
-                first_a, first_b = i + 1, j + 1
-            at = min(end_a, end_b)
-            if end_a == at:
-                i += 1
-                if i == len(ids_a):
-                    break
-                end_a += len(parts_a[i])
-            if end_b == at:
-                j += 1
-                end_b += len(parts_b[j])
-        return ";".join(groups), (len(ids_a), len(ids_b), len(groups), len(links)), links
+        self.known: dict[str, int] = {}
+        none = np.zeros(0, np.int64)
+        self.pieces = Pieces([], none.reshape(0, 4), none, none)
+
+    def _gives_back(self, text: str, ids_a: Iterable[int], ids_b: Iterable[int]) -> bool:
+        return b"".join([self.bytes_a[i] for i in ids_a]) == text.encode() == b"".join([self.bytes_b[i] for i in ids_b])
+
+    def _learn(self, new: list[str]) -> None:
+        """Align pieces that begin with a space."""
+        encoded_a = [x.ids for x in self.a.encode_batch_fast(new, add_special_tokens=False)]
+        # SentencePiece adds the space itself, but not to an empty text.
+        encoded_b = [ids or [self.b.piece_to_id("▁")] for ids in self.b.encode([piece[1:] for piece in new], num_threads=1)]
+        if not self._gives_back("".join(new), itertools.chain.from_iterable(encoded_a), itertools.chain.from_iterable(encoded_b)):
+            good = [self._gives_back(*x) for x in zip(new, encoded_a, encoded_b)]
+            encoded_a, encoded_b = ([ids if ok else [] for ids, ok in zip(side, good)] for side in (encoded_a, encoded_b))
+        (ids_a, count_a), (ids_b, count_b) = _flat(encoded_a), _flat(encoded_b)
+        ends_a, ends_b = np.cumsum(self.sizes[0][ids_a]), np.cumsum(self.sizes[1][ids_b])
+        at_a, at_b = np.zeros((2, int(self.sizes[0][ids_a].sum()) + 1), bool)
+        at_a[ends_a], at_b[ends_b] = True, True
+        # Each stretch between two neighbouring token ends, of either side, lies in one token of A and one of B.
+        ends, shared = np.flatnonzero(at_a | at_b), np.flatnonzero(at_a & at_b)
+        links = ids_a[np.searchsorted(ends_a, ends)] << 32 | ids_b[np.searchsorted(ends_b, ends)]
+        last_a, last_b = at_b[ends_a], at_a[ends_b]
+        labels = np.concatenate([self.labels[0][last_a.astype(int), ids_a], self.labels[1][last_b.astype(int), ids_b]])
+        group = np.concatenate([np.searchsorted(shared, ends_a), np.searchsorted(shared, ends_b)])
+        labels = labels[np.argsort(group, kind="stable")].tolist()
+        piece_ends = np.concatenate([[0], ends_a])[np.cumsum(count_a)]
+        counted = [np.diff(np.searchsorted(x, piece_ends, "right"), prepend=0) for x in (shared, ends)]
+        cuts = [0, *np.cumsum(count_a + count_b).tolist()]
+        old = self.pieces
+        starts = len(old.links) + np.cumsum(counted[1]) - counted[1]
+        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
+        self.pieces = Pieces(old.groups + [b"".join(labels[i:j]) for i, j in zip(cuts, cuts[1:])],
+                             np.concatenate([old.measures, np.stack([count_a, count_b, *counted], axis=1)]),
+                             np.concatenate([old.starts, starts]), np.concatenate([old.links, links]))
 
     def numbers(self, texts: list[str]) -> list[list[int]]:
         """Cut texts, each with a space before it, into pieces and align those not known yet."""
-        if len(self.pieces.known) > MOST_PIECES:
+        if len(self.known) > MOST_PIECES:
             self.forget()
         cut = [_CUT.split(" " + text) for text in texts]
-        known = self.pieces.known
-        new = list({piece for pieces in cut for piece in pieces if piece not in known})
-        encoded_a = self.a.encode_batch_fast(new, add_special_tokens=False)
-        encoded_b = self.b.encode([piece[1:] for piece in new], num_threads=1)
-        for piece, a, b in zip(new, encoded_a, encoded_b):
-            # SentencePiece adds the space itself, but not to an empty text.
-            groups, measures, links = self._align(piece, a.ids, b or [self.b.piece_to_id("▁")])
-            known[piece] = len(known)
-            self.pieces.groups.append(groups)
-            self.pieces.measures.append(measures)
-            self.pieces.links.append(links)
-        return [[known[piece] for piece in pieces] for pieces in cut]
+        new = list(set().union(*cut) - self.known.keys())
+        if new:
+            self._learn(new)
+        return [[*map(self.known.__getitem__, pieces)] for pieces in cut]
 
 
 @functools.cache
@@ -147,31 +165,28 @@ def _block_rows(tool: Aligner, block: pd.DataFrame) -> pa.RecordBatch:
     ``places`` says for each link of a text where its pair stands among the block's pairs.
     """
     numbers = tool.numbers(block["text"].tolist())
-    groups = tool.pieces.groups
-    joined = [None if any(groups[i] is None for i in own) else ";".join([groups[i] for i in own]) for own in numbers]
-    good = [row for row, text in enumerate(joined) if text is not None]
-    sizes = np.array([len(numbers[row]) for row in good], np.int64)
-    flat = np.array([i for row in good for i in numbers[row]], np.int64)
-    distinct, which = np.unique(flat, return_inverse=True)
-    measures = np.array([tool.pieces.measures[i] for i in distinct], np.int64).reshape(-1, 4)
-    links = np.array([link for i in distinct for link in tool.pieces.links[i]], np.int64)
-    pairs, places = np.unique(links, return_inverse=True)
-    copies = block["copies"].to_numpy()[good]
-    uses = np.zeros(len(distinct), np.int64)
-    np.add.at(uses, which, np.repeat(copies, sizes))
-    counts = np.zeros(len(pairs), np.int64)
-    np.add.at(counts, places, np.repeat(uses, measures[:, 3]))
+    pieces = tool.pieces
+    flat, sizes = _flat(numbers)
+    whole = np.minimum.reduceat(pieces.measures[flat, 3], np.cumsum(sizes) - sizes) > 0
+    good, flat, sizes = np.flatnonzero(whole), flat[np.repeat(whole, sizes)], sizes[whole]
+    used, which = np.unique(flat, return_inverse=True)
+    measures = pieces.measures[used]
+    pairs, places = np.unique(pieces.links[runs_at(pieces.starts[used], measures[:, 3])], return_inverse=True)
+    copies = np.repeat(block["copies"].to_numpy()[good], sizes)
+    uses = np.bincount(which, copies, len(used)).astype(np.int64)
+    counts = np.bincount(places, np.repeat(uses, measures[:, 3]), len(pairs)).astype(np.int64)
     before = np.cumsum(measures[:, 3]) - measures[:, 3]
     own_places = places[runs_at(before[which], measures[which, 3])].astype("<u4")
-    totals = np.add.reduceat(measures[which], np.cumsum(sizes) - sizes, axis=0) if good else np.zeros((0, 4), np.int64)
+    totals = np.add.reduceat(measures[which], np.cumsum(sizes) - sizes, axis=0) if len(good) else np.zeros((0, 4), np.int64)
     ends = np.cumsum(totals[:, 3])
+    digests = [hashlib.sha256(b"".join([pieces.groups[i] for i in numbers[row]])[:-1]).hexdigest() for row in good]
     block_id = int.from_bytes(block["text_key"].iloc[0][:8], "little", signed=True)
     last = [None]
     return pa.RecordBatch.from_arrays([
         pa.array([block_id] * (len(good) + 1), pa.int64()),
         pa.array([*block["text_key"].iloc[good], None], pa.binary()),
         *(pa.array([*totals[:, i].tolist(), None], pa.int64()) for i in range(4)),
-        pa.array([hashlib.sha256(joined[row].encode()).hexdigest() for row in good] + last, pa.string()),
+        pa.array(digests + last, pa.string()),
         pa.array([own_places[end - n:end].tobytes() for end, n in zip(ends, totals[:, 3])] + last, pa.binary()),
         pa.array([None] * len(good) + [pairs.tolist()], pa.list_(pa.int64())),
         pa.array([None] * len(good) + [counts.tolist()], pa.list_(pa.int64())),
@@ -220,7 +235,9 @@ def align_tokens(docs: DataFrame, path_a: str, path_b: str) -> tuple[DataFrame,
         _fit, "text_key binary, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, n_best long, count_sum long")
     counts = [*_MEASURES, "n_best", "count_sum"]
     rest = [F.col(f"d.`{c}`") for c in docs.columns if c.lower() not in (*counts, "groups_sha256")]
-    measured = docs.alias("d").join(fitted.alias("f"), F.unhex(F.sha2("d.text", 256)) == F.col("f.text_key"), "left").select(
+    key = F.unhex(F.sha2("text", 256))
+    keyed = docs.select(F.struct("*").alias("d"), key.alias("own_key"))
+    measured = keyed.join(fitted.alias("f"), F.col("own_key") == F.col("f.text_key"), "left").select(
         *rest, *(F.coalesce(F.col(f"f.{c}"), F.lit(0)).alias(c) for c in counts),
         F.coalesce("f.groups_sha256", F.lit("")).alias("groups_sha256"))
     return measured, pairs.select("a_id", "b_id", "count", "best")
