@@ -3,7 +3,7 @@
 The graph is built by NN-descent: a neighbour of a neighbour is likely a neighbour.
 In each round, every node introduces the nodes it is linked with to each other, and
 all keep their best. Queries then walk the graph: from the best nodes found so far to
-their neighbours, until all of the best have been visited.
+their neighbours, until nearly all of the best have been visited.
 
 Nodes are numbered in blocks. A block is one task's work: it borrows the vectors that
 its nodes are linked with, each once, and compares them in matrix products.
@@ -25,12 +25,14 @@ from tideline.llm.tables import kept, read
 #: Nodes of a block, as a power of two.
 BLOCK_BITS = 12
 #: Links that a node keeps, and links to it that it answers.
-LINKS = 24
+LINKS = 32
 #: Building ends once less than this share of the links changes, or after so many rounds.
-SETTLED = 0.1
+SETTLED = 0.06
 ROUNDS = 8
 #: The best nodes that a query keeps and visits.
-BEAM = 224
+BEAM = 256
+#: The walk ends once no more than this share of all those nodes is left to visit.
+STRAGGLERS = 0.005
 
 _NODES = "node long, v array<double>, ids array<long>, small binary"
 _LINKS = "node long, other long, score float"
@@ -188,7 +190,8 @@ def walk(nodes: DataFrame, graph: DataFrame, starts: DataFrame) -> DataFrame:
         pool = kept(pool.withColumn("visited", F.lit(True)).unionByName(found.withColumn("visited", F.lit(False)))
                     .groupBy("query", "node").agg(F.max("score").alias("score"), F.max("visited").alias("visited"))
                     .withColumn("n", F.row_number().over(best)).where(F.col("n") <= BEAM).drop("n"), "pool")
-        if pool.where("NOT visited").isEmpty():
+        left, total = pool.agg(F.count_if(~F.col("visited")), F.count(F.lit(1))).first()
+        if left <= STRAGGLERS * total:
             return pool
 
 

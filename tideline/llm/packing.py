@@ -168,10 +168,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     counts = np.zeros(capacity + 1, np.int64)
     for row in counted.groupBy("length").agg(F.sum("n").alias("n")).collect():
         counts[row["length"]] = row["n"]
-    before = kept(counted.alias("a").join(
-        counted.select("length", F.col("part").alias("earlier"), F.col("n").alias("m")), "length")
-        .groupBy("length", "part").agg(F.coalesce(F.sum(F.when(F.col("earlier") < F.col("part"), F.col("m"))), F.lit(0))
-                                       .alias("before")), "ranks-before")
+    earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = counted.select("length", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     own = Window.partitionBy("length", "part").orderBy("doc_id", "piece")
     ranked = parted.withColumn("own", F.row_number().over(own)).join(before, ["length", "part"]) \
         .select(*pieces.columns, (F.col("own") - 1 + F.col("before")).alias("rank"))
