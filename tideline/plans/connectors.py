@@ -5,13 +5,15 @@ Every keyed store keeps only the last write per key, so the jobs reduce
 the running rows to the latest row per sensor before writing: one write
 per key and batch instead of one per reading, and a replay writes the same
 values again. The stores here are keyed tables on the shared checkpoint
-storage (:mod:`tideline.sinks.keyed_table`); the same reduced rows go to
-external stores through :mod:`tideline.sinks.clients`.
+storage (:mod:`tideline.sinks.keyed_table`). Rows for search indexes and
+database tables reach them in batches through a data source with commit and
+abort (:mod:`tideline.sinks.store_source`), which also writes to real stores.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ from pyspark.sql import types as T
 from ..operators import prefix
 from ..session import scratch_path
 from ..sinks import keyed_table
+from ..sinks.store_source import SEARCH_INDEX, upsert_through_store
 from ..sources.tables import read_table
 from .sensors import readings
 
@@ -98,13 +101,12 @@ SELECT DISTINCT id, CAST(s AS BIGINT) AS vc_running FROM r WHERE s IS NOT NULL
 
 
 def sensor_total_search_index(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
-    """Each sensor's latest running total as a document whose id is the sensor id."""
+    """Each sensor's latest running total as a document whose id is the sensor id, sent in bounded bulk requests."""
     root = root or scratch_path(spark, "sensor-index")
     docs = sensor_latest_totals(readings(spark, base_dir)).select(
-        F.col("id").alias("_id"), F.to_json(F.struct("id", "ts", "vc")).alias("_source"), "seq")
-    keyed_table.upsert(spark, root, docs, ["_id"], order=["seq"])
-    return keyed_table.current(spark, root).select(
-        F.from_json("_source", TOTAL_SCHEMA).alias("r")).select("r.*")
+        F.col("id").alias("_id"), F.to_json(F.struct("id", "ts", "vc")).alias("_source"))
+    index = upsert_through_store(spark, docs, root, ["_id"], batching=SEARCH_INDEX)
+    return index.select(F.from_json("_source", TOTAL_SCHEMA).alias("r")).select("r.*")
 
 
 SENSOR_TOTAL_SEARCH_INDEX_SQL = FINAL_SENSOR_TOTALS
@@ -114,8 +116,7 @@ def sensor_total_jdbc_upsert(spark: SparkSession, base_dir: str, root: str | Non
     """Sensor totals in a table keyed by id; on conflict only ``vc`` changes, ``ts`` stays."""
     root = root or scratch_path(spark, "sensor-upsert")
     rows = sensor_latest_totals(readings(spark, base_dir)).select("id", "ts", "vc")
-    keyed_table.upsert(spark, root, rows, ["id"], update_cols=["vc"])
-    return keyed_table.current(spark, root).select("id", "ts", "vc")
+    return upsert_through_store(spark, rows, root, ["id"], update_cols=["vc"]).select("id", "ts", "vc")
 
 
 SENSOR_TOTAL_JDBC_UPSERT_SQL = FINAL_SENSOR_TOTALS
@@ -125,8 +126,7 @@ def sensor_total_jdbc_replace(spark: SparkSession, base_dir: str, root: str | No
     """Sensor totals in a table keyed by id; a write replaces the whole row."""
     root = root or scratch_path(spark, "sensor-replace")
     rows = sensor_latest_totals(readings(spark, base_dir)).select("id", "ts", "vc")
-    keyed_table.upsert(spark, root, rows, ["id"])
-    return keyed_table.current(spark, root).select("id", "ts", "vc")
+    return upsert_through_store(spark, rows, root, ["id"]).select("id", "ts", "vc")
 
 
 SENSOR_TOTAL_JDBC_REPLACE_SQL = FINAL_SENSOR_TOTALS
@@ -174,12 +174,12 @@ def register_in_catalog(spark: SparkSession, df: DataFrame, database: str, table
 
     The data and the database folder live on shared storage, so the table
     outlives the session; with a persistent (Hive) metastore configured the
-    catalog entry does too.
+    catalog entry does too. A table that is already there is left as it is,
+    and the call fails.
     """
     data = os.path.join(root, table)
     df.write.mode("overwrite").parquet(data)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{os.path.join(root, 'db')}'")
-    spark.sql(f"DROP TABLE IF EXISTS {database}.{table}")
     cols = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in df.schema.fields)
     spark.sql(f"CREATE TABLE {database}.{table} ({cols}) USING parquet LOCATION '{data}'")
 
@@ -198,13 +198,20 @@ def catalog_queries(spark: SparkSession, database: str, table: str) -> tuple[Dat
 
 
 def catalog_table_query(spark: SparkSession, base_dir: str, database: str = "sensors",
-                        root: str | None = None) -> DataFrame:
-    """Register the sensor table in a named database and query it by qualified name."""
+                        table: str | None = None, root: str | None = None) -> DataFrame:
+    """Register the sensor table in a named database and query it by qualified and by short name.
+
+    The rows are those of the qualified name; the job fails if the short name gives others.
+    ``table`` defaults to a new name, so that no table of the catalog is replaced.
+    """
     root = root or scratch_path(spark, "catalog")
-    register_in_catalog(spark, read_table(spark, base_dir, "sensor_reading"), database,
-                        "sensor_reading", root)
-    qualified, _ = catalog_queries(spark, database, "sensor_reading")
-    return qualified.select("seq", "id", "ts", "vc")
+    table = table or f"sensor_reading_{uuid.uuid4().hex[:12]}"
+    register_in_catalog(spark, read_table(spark, base_dir, "sensor_reading"), database, table, root)
+    by_name = [df.select("seq", "id", "ts", "vc") for df in catalog_queries(spark, database, table)]
+    digests = [df.agg(F.count(F.lit(1)), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first() for df in by_name]
+    if digests[0] != digests[1]:
+        raise RuntimeError(f"{table} and {database}.{table} name different tables")
+    return by_name[0]
 
 
 CATALOG_TABLE_QUERY_SQL = "SELECT seq, id, ts, vc FROM sensor_reading"
