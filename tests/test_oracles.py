@@ -9,7 +9,7 @@ import pytest
 from conftest import assert_same, data_dir, duck
 
 MODULES = ["traffic", "sensors", "logins", "orders", "ads", "words", "marketing", "cubes",
-           "connectors"]
+           "connectors", "wall_clock"]
 
 
 def _cases():

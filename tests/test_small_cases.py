@@ -5,6 +5,7 @@ from pyspark.sql import types as T
 
 from tideline.functions.time import MILLI, event_time
 from tideline.operators import alerts, lateness, over, patterns, prefix, windows
+from tideline.plans import logins
 
 SENSOR = "seq long, id string, ts long, vc int"
 
@@ -121,3 +122,12 @@ def test_rising_alert_long_runs_match_direct_replay(spark):
                      alerts.rising_alerts(df, ["id"], "ts", "seq", "vc", 5000, runs_per_group=3,
                                           long_run_rows=long_rows).collect())
         assert got == want, long_rows
+
+
+def test_greedy_loop_skips_other_rows_only_between_its_fails(spark, tmp_path):
+    """Rows in time order: f f s f x s f s, made up for the test."""
+    kinds = ["fail", "fail", "success", "fail", None, "success", "fail", "success"]
+    rows = [(i, 1, "10.0.0.1", kind, 100 + i) for i, kind in enumerate(kinds)]
+    spark.createDataFrame(rows, "seq long, user_id long, ip string, event_type string, ts long").write.parquet(str(tmp_path / "login_log.parquet"))
+    got = logins.pattern_greedy(spark, str(tmp_path)).select("first_seq", "last_fail_seq", "success_seq", "n_fails")
+    assert sorted(map(tuple, got.collect())) == [(0, 1, 2, 2), (1, 6, 7, 3), (3, 6, 7, 2)]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.time import floor_to
-from ..operators import components, patterns
+from ..operators import components, patterns, prefix
 from ..sources.tables import read_table
 
 KEY = ["user_id"]
@@ -127,8 +127,6 @@ FROM fl a JOIN fl b ON b.user_id = a.user_id AND b.q >= a.q
 
 def pattern_until(spark: SparkSession, base_dir: str) -> DataFrame:
     """Runs of two or more fails that end before the user's next success."""
-    from ..operators import prefix
-
     df = prefix.running(login_rows(spark, base_dir), KEY, ET_ORDER,
                         {"_seg": ("count", F.when(F.col("is_success"), F.lit(1)))})
     runs = patterns.all_runs(df, KEY, ET_ORDER, "is_fail", 2, FIELDS, segment="_seg")
@@ -201,8 +199,6 @@ FROM r a JOIN r b ON b.user_id = a.user_id AND b.p > a.p WHERE a.f AND b.s
 
 def pattern_not_next(spark: SparkSession, base_dir: str) -> DataFrame:
     """A fail whose next row exists and is not a fail, with the first later success."""
-    from ..operators import prefix
-
     df = prefix.next_row(login_rows(spark, base_dir), KEY, ET_ORDER, ["is_fail"], name="nxt")
     df = _first_success(df)
     keep = F.col("is_fail") & F.col("nxt").isNotNull() & ~F.col("nxt.is_fail") & F.col("succ").isNotNull()
@@ -283,31 +279,30 @@ WHERE a.f AND b.s
 
 
 def pattern_greedy(spark: SparkSession, base_dir: str, lo: int = 2, hi: int = 3) -> DataFrame:
-    """A loop of two or three fails taken greedily, then a success as the very next row.
+    """A loop of two or three fails, then a success as the very next row.
 
-    From every start row the loop takes as many adjacent fails as it can, up
-    to ``hi``; the match needs at least ``lo`` of them and a success right
-    after. A run of fails before a success therefore matches once with
-    ``hi`` fails and once with ``lo`` (from the later start).
+    Between the fails of a loop, rows of other kinds are skipped; after its last fail they
+    are not. The loop takes every fail it meets, so from one start there is at most one
+    match per length: those whose last fail is directly followed by a success.
     """
-    df = login_rows(spark, base_dir)
-    pos = patterns.positions(df, KEY, ET_ORDER)
-    from ..operators import prefix
-
-    runs = prefix.following_rows(pos, KEY, "_pos", hi + 1, [*FIELDS, "is_fail", "is_success"], name="m")
-    fails = F.lit(0)
-    for i in range(hi):
-        prefix_ok = F.lit(True)
-        for j in range(i + 1):
-            prefix_ok = prefix_ok & F.coalesce(F.get("m", j)["is_fail"], F.lit(False))
-        fails = fails + F.when(prefix_ok, 1).otherwise(0)
-    runs = runs.withColumn("n_fails", fails)
-    after = F.get("m", F.col("n_fails"))
-    ok = (F.col("n_fails") >= lo) & F.coalesce(after["is_success"], F.lit(False))
-    return runs.where(ok).select(
-        "user_id", F.col("m")[0]["seq"].alias("first_seq"),
-        F.get("m", F.col("n_fails") - 1)["seq"].alias("last_fail_seq"),
-        after["seq"].alias("success_seq"), F.col("n_fails").cast("int").alias("n_fails"))
+    df = prefix.next_row(login_rows(spark, base_dir), KEY, ET_ORDER, ["seq", "is_success"], name="after")
+    found = None
+    for n in range(lo, hi + 1):
+        runs = patterns.fixed_runs(df, KEY, ET_ORDER, "is_fail", n, ["seq", "after"])
+        last = F.col("m")[n - 1]
+        runs = runs.where(last["after"]["is_success"]).select(
+            "user_id", F.col("m")[0]["seq"].alias("first_seq"), last["seq"].alias("last_fail_seq"),
+            last["after"]["seq"].alias("success_seq"), F.lit(n).alias("n_fails"))
+        found = runs if found is None else found.unionByName(runs)
+    return found
+
+
+PATTERN_GREEDY_SQL = f"""
+WITH {ROWS_CTE}
+SELECT a.user_id, a.seq AS first_seq, b.seq AS last_fail_seq, s.seq AS success_seq, CAST(b.q - a.q + 1 AS INTEGER) AS n_fails
+FROM fl a JOIN fl b ON b.user_id = a.user_id AND b.q - a.q BETWEEN 1 AND 2
+          JOIN r s ON s.user_id = b.user_id AND s.p = b.p + 1 AND s.s
+"""
 
 
 def pattern_group(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -417,7 +412,7 @@ def login_fail_burst_sessions(spark: SparkSession, base_dir: str, gap: int = 10)
     so a user with a very long burst is not gathered into one task, and the
     per-burst aggregates combine before the shuffle.
     """
-    from ..operators import prefix, windows
+    from ..operators import windows
 
     rows = login_rows(spark, base_dir).where(F.col("ts").isNotNull())
     marked = prefix.next_row(rows.where(F.col("is_fail") | F.col("is_success")), KEY, ET_ORDER,

@@ -643,25 +643,6 @@ FROM sr
 """
 
 
-# ----------------------------------------------------- processing time
-
-def processing_time_window(spark: SparkSession, base_dir: str, size: str = "5 seconds") -> DataFrame:
-    """Per sensor totals in tumbling windows over the wall-clock time rows are processed.
-
-    In a batch query the processing time is the query's start, so every row
-    falls into one window; on a stream each micro-batch gets its own time.
-    """
-    df = readings(spark, base_dir).withColumn("pt", F.current_timestamp())
-    return windows.window_aggregate(df, ["id"], "pt", size, _totals())
-
-
-def processing_timer_alert(spark: SparkSession, base_dir: str, level: int = 20,
-                           delay: str = "5 seconds") -> DataFrame:
-    """Alerts five wall-clock seconds after a reading above 20 is processed."""
-    df = readings(spark, base_dir).where(F.col("vc") > level)
-    return df.select("id", "seq", (F.current_timestamp() + F.expr(f"INTERVAL {delay}")).alias("fire_at"))
-
-
 def map_with_resource(spark: SparkSession, base_dir: str) -> DataFrame:
     """A row mapping that opens a resource once per task before its rows and closes it after."""
     from ..functions.udfs import map_with_resource as mapper
