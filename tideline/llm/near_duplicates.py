@@ -187,7 +187,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     members = kept(members, "members")
     wanted = sets.join(members.select("set_id").distinct(), "set_id", "left_semi").select("set_id", "doc_id", "text_id")
     wanted_texts = texts.alias("t").join(
-        wanted.alias("w"), (F.col("t.text_id") == F.col("w.text_id")) & F.col("t.doc_id").eqNullSafe(F.col("w.doc_id"))) \
+        wanted.hint("merge").alias("w"), (F.col("t.text_id") == F.col("w.text_id")) & F.col("t.doc_id").eqNullSafe(F.col("w.doc_id"))) \
         .select("set_id", "text")
     links = members.join(wanted_texts, "set_id").repartition("block").sortWithinPartitions("block") \
         .select("block", "set_id", "text").mapInArrow(_linker(shingle_words, percent), "a long, b long")

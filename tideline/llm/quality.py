@@ -2,7 +2,7 @@
 
 Base rules judge a document by itself: its length and its repeated phrases. The
 line rule judges it against its host: lines that the host repeats in many
-different places (menus, banners, notices) are removed, and a document of which
+different documents (menus, banners, notices) are removed, and a document of which
 little else is left is rejected.
 """
 
@@ -17,8 +17,6 @@ from tideline.llm.tables import kept, read
 
 SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
-#: Near copies of one text have a line in fewer places than this, apart from places that only one of them has.
-MANY_PLACES = 100
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -69,53 +67,45 @@ def _plain(line: Column) -> Column:
 
 
 def _text_lines(docs: DataFrame, host: str) -> DataFrame:
-    """The lines of every distinct text of a host: text_id, at, line, n_words, and hashes of the first and last three words.
+    """The lines of every distinct text of a host: text_id, at, line and n_words.
 
     ``text_id`` and ``line`` are hashes that include the host.
     """
     def facts(line: Column) -> Column:
         return _let(_plain(line), lambda x: F.struct(
-            F.xxhash64(F.col(host), x).alias("line"), F.hash(F.substring_index(x, " ", 3)).alias("head"),
-            F.hash(F.substring_index(x, " ", -3)).alias("tail"), (_count_of(x, " ") + 1).cast("int").alias("n_words")))
+            F.xxhash64(F.col(host), x).alias("line"), (_count_of(x, " ") + 1).cast("int").alias("n_words")))
 
     return docs.where("text is not null").select(
         F.xxhash64(host, "text").alias("text_id"), F.posexplode(F.transform(_lines(F.col("text")), facts)).alias("at", "own")) \
         .select("text_id", "at", "own.*").distinct()
 
 
-def repeated_lines(docs: DataFrame, host: str, max_places: int) -> DataFrame:
+def repeated_lines(docs: DataFrame, host: str, max_documents: int) -> DataFrame:
     """Per text, the lines to remove because its host repeats them: text_id, lines and their n_words.
 
-    A line is one that the host repeats if it stands in more than ``max_places``
-    places, however large the host is. A place is told by the three words next to
-    it, before or after, beyond all other lines that are common. Near copies of a
-    text have a line in few places, again and again, and keep what they share: a
-    line also needs half as many places as texts, or ``MANY_PLACES`` that several
-    texts have. The text with the smallest id keeps each line.
+    A line goes if more than ``max_documents`` different documents of the host have it,
+    however large the host is. Near copies count as one document and so keep what they
+    share: a text that consists mostly of lines that are also elsewhere counts as the one
+    among these with the least hash, any other text as the least of its remaining lines.
+    The text with the smallest id keeps each line.
     """
     lines = kept(_text_lines(docs, host), "lines")
-    common = lines.groupBy("line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > max_places)
+    common = lines.groupBy("line").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > max_documents)
     marked = lines.join(common, "line", "left").withColumn("common", F.col("n").isNotNull())
-    down = Window.partitionBy("text_id").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
-    up = Window.partitionBy("text_id").orderBy(F.desc("at")).rowsBetween(Window.unboundedPreceding, -1)
-    found = kept(marked.select(
-        "text_id", "line", "n_words", "common",
-        F.last(F.when(~F.col("common"), F.col("tail")), ignorenulls=True).over(down).alias("before"),
-        F.last(F.when(~F.col("common"), F.col("head")), ignorenulls=True).over(up).alias("after"))
-        .where("common").drop("common"), "common-lines")
-    sides = F.array(*(F.struct(F.lit(i).alias("side"), F.col(c).cast("long").alias("value"))
-                      for i, c in enumerate(("before", "after", "text_id"))))
-    count = lambda side, least=1: F.count(F.when((F.col("side") == side) & (F.col("n") >= least), F.lit(1)))
-    repeated = found.select("line", F.explode(sides).alias("of")).select("line", "of.*") \
-        .groupBy("line", "side", "value").agg(F.count(F.lit(1)).alias("n")).groupBy("line").agg(
-        F.greatest(count(0), count(1)).alias("places"), F.greatest(count(0, 2), count(1, 2)).alias("shared"), count(2).alias("texts"),
-        F.min(F.when(F.col("side") == 2, F.col("value"))).alias("first_text")) \
-        .where((F.col("places") > max_places) & ((2 * F.col("places") >= F.col("texts")) | (F.col("shared") >= MANY_PLACES)))
+    whole = Window.partitionBy("text_id")
+    least = lambda which: F.min(F.when(which, F.col("line"))).over(whole)
+    copied = 2 * F.sum(F.when(F.col("common"), F.col("n_words")).otherwise(0)).over(whole) > F.sum("n_words").over(whole)
+    found = kept(marked.select("text_id", "line", "n_words", "common",
+                               F.when(copied, least(F.col("common"))).otherwise(least(~F.col("common"))).alias("document"))
+                 .where("common").drop("common"), "common-lines")
+    repeated = found.groupBy("line", "document").agg(F.min("text_id").alias("first_text")) \
+        .groupBy("line").agg(F.count(F.lit(1)).alias("documents"), F.min("first_text").alias("first_text")) \
+        .where(F.col("documents") > max_documents)
     return found.join(repeated, "line").where("text_id != first_text").groupBy("text_id").agg(
         F.collect_set("line").alias("lines"), F.sum("n_words").alias("n_words"))
 
 
-def judge(docs: DataFrame, host: str = "source", max_places: int = 10, least_left: float = 0.2) -> DataFrame:
+def judge(docs: DataFrame, host: str = "source", max_documents: int = 10, least_left: float = 0.2) -> DataFrame:
     """``docs`` with the verdict of the rules in added columns.
 
     - ``n_words``, ``word_chars`` (code points in words), ``n_symbols``,
@@ -123,14 +113,14 @@ def judge(docs: DataFrame, host: str = "source", max_places: int = 10, least_lef
       ``n_repeat_words``: counts over the whole text.
     - ``base_failed``: fewer than 50 words, or over half of them in repeated runs of three.
     - ``clean_text``: the text without the lines that the host repeats in more
-      than ``max_places`` places (see ``repeated_lines``). One text of the host
+      than ``max_documents`` documents (see ``repeated_lines``). One text of the host
       keeps each such line, so no content is lost.
     - ``kept``: not ``base_failed``, and at least ``least_left`` of the words are left.
 
     A null text has no words and fails. Rows without a host form one host.
     Repeated rows get equal verdicts. Added columns replace those of the same name.
     """
-    gone = kept(repeated_lines(docs, host, max_places), "repeated-lines") \
+    gone = kept(repeated_lines(docs, host, max_documents), "repeated-lines") \
         .select(F.col("text_id").alias("_id"), F.col("lines").alias("_lines"), F.col("n_words").alias("_gone"))
     text = F.coalesce("text", F.lit(""))
     lines = _lines(text)
@@ -147,7 +137,7 @@ def judge(docs: DataFrame, host: str = "source", max_places: int = 10, least_lef
     clean = F.array_join(F.filter(F.split("text", "\n"), lambda line: ~F.array_contains(
         "_lines", F.xxhash64(F.col(host), _plain(line)))), "\n")
     left = F.col("n_words") - F.coalesce("_gone", F.lit(0))
-    return measured.join(gone, F.col("_text_id") == F.col("_id"), "left") \
+    return measured.join(gone.hint("merge"), F.col("_text_id") == F.col("_id"), "left") \
         .withColumn("clean_text", F.when(F.col("_lines").isNull() | F.col("text").isNull(), F.col("text")).otherwise(clean)) \
         .withColumn("base_failed", failed) \
         .withColumn("kept", ~F.col("base_failed") & (left >= least_left * F.col("n_words"))) \
