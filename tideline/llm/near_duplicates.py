@@ -189,7 +189,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     wanted_texts = texts.alias("t").join(
         wanted.hint("merge").alias("w"), (F.col("t.text_id") == F.col("w.text_id")) & F.col("t.doc_id").eqNullSafe(F.col("w.doc_id"))) \
         .select("set_id", "text")
-    links = members.join(wanted_texts, "set_id").repartition("block").sortWithinPartitions("block") \
+    links = members.hint("merge").join(wanted_texts, "set_id").repartition("block").sortWithinPartitions("block") \
         .select("block", "set_id", "text").mapInArrow(_linker(shingle_words, percent), "a long, b long")
     roots = connected_components(links, "a", "b")
 
@@ -210,10 +210,11 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     dropped only as copies of a document that has one.
     """
     groups = near_duplicate_groups(docs, shingle_words, percent)
-    stay = groups.where("kept").groupBy(F.col("doc_id").alias("_id")).agg(F.count(F.lit(1)).alias("_n"))
-    kept_docs = docs.join(kept(stay, "stay"), docs.doc_id.eqNullSafe(F.col("_id")))
-    repeated = kept_docs.where("_n > 1 and _id is not null").select(docs.columns).dropDuplicates(["doc_id"])
-    return kept_docs.where("_n = 1 or _id is null").select(docs.columns).unionByName(repeated)
+    # Only ids that lose a row are joined: far fewer than those that stay.
+    changed = kept(groups.groupBy(F.col("doc_id").alias("_id")).agg(F.count_if("kept").alias("_n")).where("_n != 1"), "changed")
+    marked = docs.join(changed, docs.doc_id.eqNullSafe(F.col("_id")), "left")
+    repeated = marked.where("_n > 1 and _id is not null").select(docs.columns).dropDuplicates(["doc_id"])
+    return marked.where("_n is null or (_n > 1 and _id is null)").select(docs.columns).unionByName(repeated)
 
 
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
