@@ -137,3 +137,25 @@ def test_nearest(spark):
     found = nearest.nearest(df, F.col("vec_id") % 2 == 0, k=2).orderBy("query_id", "rank").collect()
     assert [tuple(r) for r in found] == [(0, 1, 1, 4096), (0, 2, 2, 4096), (2, 1, 0, 4096), (2, 2, 1, 4096), (8, 1, 0, -4096), (8, 2, 1, -4096)]
     assert nearest.nearest(df.limit(0), F.lit(True)).count() == 0
+
+
+def test_letters_of_every_script_have_a_language(spark):
+    docs = spark.createDataFrame([(i, "the small house", "en", "a") for i in range(5)], "doc_id long, text string, lang string, source string")
+    model = languages.learn_languages(docs)
+    # Made-up texts: Tifinagh, full-width Latin, Arabic presentation forms, Cherokee, Deseret; then texts without letters.
+    texts = ["\u2d30\u2d31", "\uff21\uff42", "\ufe8d\ufe8e", "\u13a0\u13a1", "\U00010400", "12 \u2014 !", "\U0001f600", "", None]
+    asked = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: (r["lang_pred"], r["lang_score"]) for r in languages.label_languages(asked, model).collect()}
+    assert [found[i] for i in range(len(texts))] == [("en", 1.0)] * 5 + [("und", 0.0)] * 4
+
+
+def test_search_keeps_every_finite_vector(spark):
+    vectors = [[1.0, 2.0], [5e6, -1.0], [3e9, 7.3], [-3e9, 0.5], [1e300, -1e300], [1e300, 1e300], [0.1, float("inf")], None, [0.0, 0.0]]
+    df = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    whole = {i: [int(np.floor(64 * x)) if abs(x) < 2 ** 53 else 64 * int(x) for x in v] for i, v in enumerate(vectors) if i not in (6, 7)}
+    end = 2 ** 63 - 1
+    want = []
+    for q, a in whole.items():
+        scores = [(-min(max(sum(x * y for x, y in zip(a, b)), -end), end), i) for i, b in whole.items() if i != q]
+        want += [(q, rank, i, -s) for rank, (s, i) in enumerate(sorted(scores)[:4], 1)]
+    assert sorted(map(tuple, nearest.nearest(df, F.lit(True), k=4).collect())) == sorted(want)

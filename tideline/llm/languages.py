@@ -23,22 +23,64 @@ from tideline.llm.tables import read
 BUCKET_BITS = 16
 #: Texts whose words are labelled together, which bounds the memory of a task.
 ROWS = 4000
-#: First bytes of UTF-8 letters, by script. Ranges include both ends.
+#: Code points of the letters of each script. Ranges include both ends.
 SCRIPTS = {
-    "latin": [(0x41, 0x5A), (0x61, 0x7A), (0xC3, 0xCA)],
-    "greek": [(0xCD, 0xCF)],
-    "cyrillic": [(0xD0, 0xD4)],
-    "armenian or hebrew": [(0xD5, 0xD7)],
-    "arabic or syriac": [(0xD8, 0xDF)],
-    "south or southeast asian": [(0xE0, 0xE1)],
-    "kana or han": [(0xE3, 0xE9)],
-    "hangul": [(0xEA, 0xED)],
-    "rare": [(0xF0, 0xF4)],
+    "latin": [(0x41, 0x5A), (0x61, 0x7A), (0xC0, 0x2AF), (0x1E00, 0x1EFF), (0x2C60, 0x2C7F), (0xA720, 0xA7FF), (0xFF21, 0xFF5A)],
+    "greek": [(0x370, 0x3FF), (0x1F00, 0x1FFF)],
+    "cyrillic": [(0x400, 0x52F), (0x2DE0, 0x2DFF), (0xA640, 0xA69F)],
+    "armenian": [(0x530, 0x58F)],
+    "hebrew": [(0x590, 0x5FF), (0xFB1D, 0xFB4F)],
+    "arabic": [(0x600, 0x6FF), (0x750, 0x77F), (0x8A0, 0x8FF), (0xFB50, 0xFDFF), (0xFE70, 0xFEFC)],
+    "syriac": [(0x700, 0x74F)],
+    "thaana": [(0x780, 0x7BF)],
+    "devanagari": [(0x900, 0x97F)],
+    "bengali": [(0x980, 0x9FF)],
+    "gurmukhi": [(0xA00, 0xA7F)],
+    "gujarati": [(0xA80, 0xAFF)],
+    "oriya": [(0xB00, 0xB7F)],
+    "tamil": [(0xB80, 0xBFF)],
+    "telugu": [(0xC00, 0xC7F)],
+    "kannada": [(0xC80, 0xCFF)],
+    "malayalam": [(0xD00, 0xD7F)],
+    "sinhala": [(0xD80, 0xDFF)],
+    "thai": [(0xE00, 0xE7F)],
+    "lao": [(0xE80, 0xEFF)],
+    "tibetan": [(0xF00, 0xFFF)],
+    "myanmar": [(0x1000, 0x109F)],
+    "georgian": [(0x10A0, 0x10FF), (0x2D00, 0x2D2F)],
+    "ethiopic": [(0x1200, 0x139F), (0x2D80, 0x2DDF)],
+    "khmer": [(0x1780, 0x17FF)],
+    "mongolian": [(0x1800, 0x18AF)],
+    "tifinagh": [(0x2D30, 0x2D7F)],
+    "hangul": [(0x1100, 0x11FF), (0x3130, 0x318F), (0xAC00, 0xD7FF)],
+    "han": [(0x2E80, 0x2FDF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF)],
+    "kana": [(0x3040, 0x30FF), (0x31F0, 0x31FF), (0xFF66, 0xFF9F)],
 }
-_SCRIPT_OF = np.zeros(256, np.uint8)
-for _number, _ranges in enumerate(SCRIPTS.values(), 1):
-    for _first, _last in _ranges:
-        _SCRIPT_OF[_first:_last + 1] = _number
+#: Number of the script of letters outside all ranges.
+OTHER_SCRIPT = len(SCRIPTS) + 1
+
+
+def _scripts_by_first_bytes() -> np.ndarray:
+    """Script number by the first two bytes of a letter in UTF-8, which tell blocks of 64 letters apart; 0 for none."""
+    table = np.zeros((256, 256), np.uint8)
+    for number, ranges in enumerate(SCRIPTS.values(), 1):
+        for first, last in ranges:
+            for point in {*range(first, last + 1, 1 if first < 0x800 else 64), last}:
+                lead = chr(point).encode("utf-8", "surrogatepass")
+                table[lead[0], lead[1] if len(lead) > 1 else slice(None)] = number
+    return table.ravel()
+
+
+_SCRIPT_OF = _scripts_by_first_bytes()
+
+
+def _letter_scripts(data: np.ndarray) -> np.ndarray:
+    """Script number of the letter that begins at each byte, or 0."""
+    pair = data.astype(np.uint16) << np.uint16(8)
+    pair[:-1] |= data[1:]
+    return _SCRIPT_OF[pair]
+
+
 _LOWER = np.arange(256, dtype=np.uint32)
 _LOWER[0x41:0x5B] += 32
 _LOWER[tx.SPACES] = 32
@@ -72,14 +114,14 @@ def _counter(column: str):
             labels = np.array(batch.column(column).to_pylist(), object)
             parts: dict[str, list[np.ndarray]] = {}
             for row, offsets, data in tx.byte_slices(batch.column("text")):
-                letters = _SCRIPT_OF[data]
+                letters = _letter_scripts(data)
                 buckets = _sequence_buckets(data)
                 owner = np.repeat(np.arange(row, row + len(offsets) - 1), np.diff(offsets))
                 for label in set(labels[row:row + len(offsets) - 1]):
                     own = (labels[owner] == label) & ~tx.SPACES[data]
-                    total = parts.setdefault(label, [np.zeros(1 << BUCKET_BITS, np.int64), np.zeros(16, np.int64)])
+                    total = parts.setdefault(label, [np.zeros(1 << BUCKET_BITS, np.int64), np.zeros(OTHER_SCRIPT + 1, np.int64)])
                     total[0] += np.bincount(buckets[own], minlength=1 << BUCKET_BITS)
-                    total[1] += np.bincount(letters[own], minlength=16)
+                    total[1] += np.bincount(letters[own], minlength=OTHER_SCRIPT + 1)
             for label, (sequences, scripts) in parts.items():
                 both = np.concatenate([sequences, scripts])
                 used = np.flatnonzero(both)
@@ -99,7 +141,7 @@ def learn_languages(labelled: DataFrame, column: str = "lang", docs_per_language
         F.col(column).cast("string").alias("label"), "text", F.xxhash64("text", "doc_id").alias("_hash"))
     sizes = {r["label"]: r["n"] for r in rows.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not sizes:
-        return LanguageModel([], np.zeros((1 << BUCKET_BITS, 0), np.float32), np.ones((16, 0), bool), np.zeros(0), np.zeros(0))
+        return LanguageModel([], np.zeros((1 << BUCKET_BITS, 0), np.float32), np.ones((OTHER_SCRIPT + 1, 0), bool), np.zeros(0), np.zeros(0))
     share = F.lit(1.0)
     for label, n in sizes.items():
         share = F.when(F.col("label") == label, F.lit(min(1.0, docs_per_language / n))).otherwise(share)
@@ -107,7 +149,7 @@ def learn_languages(labelled: DataFrame, column: str = "lang", docs_per_language
     counts = sample.mapInArrow(_counter("label"), "label string, slot long, n long") \
         .groupBy("label", "slot").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(sizes)
-    table = np.zeros(((1 << BUCKET_BITS) + 16, len(languages)))
+    table = np.zeros(((1 << BUCKET_BITS) + OTHER_SCRIPT + 1, len(languages)))
     table[counts["slot"], np.searchsorted(languages, counts["label"])] = counts["n"]
     sequences, scripts = table[:1 << BUCKET_BITS], table[1 << BUCKET_BITS:]
     scores = np.log((sequences + 0.1) / (sequences.sum(0) + 0.1 * len(sequences))).astype(np.float32)
@@ -165,8 +207,10 @@ def _labeller(model: LanguageModel, penalty: float, with_fit: bool):
         if not len(starts):
             return np.zeros((0, len(names)), np.float32), np.zeros(0, np.int64), bounds
         cuts = np.column_stack([starts, ends]).ravel()
-        pad = np.append(_SCRIPT_OF[data], np.uint8(0))
+        pad = np.append(_letter_scripts(data), np.uint8(0))
         script = np.maximum.reduceat(pad, cuts)[::2]
+        owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+        script[(np.bincount(owner, script, len(bounds) - 1) == 0)[owner]] = OTHER_SCRIPT
         buckets = np.append(_sequence_buckets(data), np.uint32(0))
         scores = np.empty((len(starts), len(names)), np.float32)
         for i in range(len(names)):
@@ -214,7 +258,8 @@ def label_languages(docs: DataFrame, model: LanguageModel, penalty: float = 12.0
 
     ``lang_pred`` is the language of most of the text's bytes in words and
     ``lang_score`` its share, 0 to 1. A null text, or one without a letter, gets
-    ``und`` and 0; so does every text if the model knows no language.
+    ``und`` and 0; so does every text if the model knows no language. Letters of
+    no listed script count where a text has no others.
     ``lang_spans`` lists runs of words of one language. ``with_fit`` adds
     ``lang_fit``: how well the words fit their languages, from 0 for random bytes
     to 1 for usual text. Other columns pass unchanged; those with one of the added

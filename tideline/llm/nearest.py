@@ -89,7 +89,7 @@ def search(queries: np.ndarray, query_ids: np.ndarray, data: np.ndarray, ids: np
 
         def bound(node: Node) -> float:
             high = float(group.centre @ node.centre) + centre_norm * node.radius + group.radius * top
-            return high + 1e-9 * abs(high) + 1e-6
+            return high + 1e-9 * (centre_norm + group.radius) * top + 1e-6
 
         heap, order = [(-bound(tree), 0, tree)], 1
         worst = -np.inf
@@ -120,20 +120,45 @@ def search(queries: np.ndarray, query_ids: np.ndarray, data: np.ndarray, ids: np
             yield row, best_ids[i][held], best[i][held]
 
 
+def _by_norm(vectors: pd.DataFrame, scale: int) -> Iterator[tuple[pd.DataFrame, bool]]:
+    """Vectors whose scores fit 64 bits, and the others; with whether they are those others."""
+    with np.errstate(over="ignore"):
+        long = np.sqrt(((np.stack(vectors["v"]) * scale) ** 2).sum(1)) >= 2.0 ** 31 - 2.0 ** 20
+    for which in (False, True):
+        if (long == which).any():
+            yield vectors[long == which], which
+
+
+def search_long(queries: np.ndarray, query_ids: np.ndarray, data: np.ndarray, ids: np.ndarray, k: int,
+                scale: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """As :func:`search`, for unscaled vectors whose scores need more than 64 bits on the way.
+
+    Every pair is scored in whole numbers of any size. Scores end at 2**63 - 1 on both sides of zero.
+    """
+    whole = np.vectorize(lambda x: int(np.floor(x * scale)) if abs(x) < 2.0 ** 53 else int(x) * scale, otypes=[object])
+    columns = whole(data).T
+    for row, query in enumerate(queries):
+        scores = np.clip(whole(query) @ columns, 1 - 2 ** 63, 2 ** 63 - 1).astype(np.int64)
+        rank = np.lexsort((ids, -scores))
+        rank = rank[ids[rank] != query_ids[row]][:k]
+        yield row, ids[rank], scores[rank]
+
+
 def nearest(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64, block: int = BLOCK) -> DataFrame:
     """The ``k`` best matches of each query among all other vectors: query_id, rank, vec_id, score.
 
     Components are turned into ``floor(scale * x)``, and the score is the integer
     inner product. Ties go to the smaller vec_id. Fewer than ``k`` other vectors
     are all returned. Vectors that are null or hold a null or non-finite
-    component, or one of 2**22 or more in size, take no part, nor do rows without
-    a vec_id; so does a vector whose length differs from the query's. Rows that
-    repeat a vec_id are one vector.
+    component take no part, nor do rows without a vec_id or vectors whose length
+    differs from the query's. Rows that repeat a vec_id are one vector. Vectors
+    of a norm of 2**31 or more after scaling are few in real data; they are
+    compared with all others instead of through the trees.
     """
     whole = F.transform("embedding", lambda x: x.cast("double"))
-    usable = F.coalesce(F.forall(whole, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < 2.0 ** 22)), F.lit(False))
+    usable = F.coalesce(F.forall(whole, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))), F.lit(False))
     points = kept(vectors.where(F.col("vec_id").isNotNull() & usable & (F.size("embedding") > 0)).select(
-        F.col("vec_id").cast("long").alias("vec_id"), F.transform(whole, lambda x: F.floor(x * scale).cast("double")).alias("v"),
+        F.col("vec_id").cast("long").alias("vec_id"), whole.alias("v"),
         F.size("embedding").alias("width"), F.coalesce(is_query, F.lit(False)).alias("asks"))
         .dropDuplicates(["vec_id"]), "vectors")
     sizes = points.agg(F.count(F.lit(1)).alias("all"), F.count_if("asks").alias("asking")).first()
@@ -148,11 +173,16 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, scale: int = 64,
         empty = pd.DataFrame({"query_id": np.zeros(0, np.int64), "vec_id": np.zeros(0, np.int64), "score": np.zeros(0, np.int64)})
         if left.empty or right.empty:
             return empty
-        query_ids = left["vec_id"].to_numpy()
-        found = list(search(np.stack(left["v"]), query_ids, np.stack(right["v"]), right["vec_id"].to_numpy(), k))
-        return pd.DataFrame({"query_id": np.repeat([query_ids[row] for row, _, _ in found], [len(x) for _, x, _ in found]),
-                             "vec_id": np.concatenate([x for _, x, _ in found]),
-                             "score": np.concatenate([s for _, _, s in found]).astype(np.int64)})
+        found = []
+        for asking, long_query in _by_norm(left, scale):
+            for others, long_data in _by_norm(right, scale):
+                pair = np.stack(asking["v"]), asking["vec_id"].to_numpy(), np.stack(others["v"]), others["vec_id"].to_numpy()
+                hits = search_long(*pair, k, scale) if long_query or long_data else \
+                    search(np.floor(pair[0] * scale), pair[1], np.floor(pair[2] * scale), pair[3], k)
+                found += [(pair[1][row], ids, scores.astype(np.int64)) for row, ids, scores in hits]
+        return pd.DataFrame({"query_id": np.repeat([query for query, _, _ in found], [len(ids) for _, ids, _ in found]),
+                             "vec_id": np.concatenate([ids for _, ids, _ in found]),
+                             "score": np.concatenate([scores for _, _, scores in found])})
 
     keys = ["query_part", "part", "width"]
     matches = queries.groupBy(*keys).cogroup(data.groupBy(*keys)).applyInPandas(match, "query_id long, vec_id long, score long")
