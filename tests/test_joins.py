@@ -25,7 +25,7 @@ def test_as_of_join_matches_brute_force(spark, limit):
     control = [(10, 1, "a"), (10, 2, "b"), (30, 3, "c"), (3_600_500, 4, "d"), (40, 5, "e")]
     ev = spark.createDataFrame(events, "seq long, t long")
     ctl = spark.createDataFrame(control, "ct long, cseq long, flag string")
-    got = joins.as_of_join(ev, ctl, "t", "ct", "cseq", max_broadcast_rows=limit, bucket=1_000)
+    got = joins.as_of_join(ev, ctl, "t", "ct", "cseq", max_broadcast_rows=limit)
     rows = sorted((r.seq, r.t, r.flag) for r in got.select("seq", "t", "flag").collect())
     assert rows == _brute(events, control)
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tideline.operators import prefix, running, windows
+from tideline.operators import over, prefix, running, windows
 
 SCHEMA = T.StructType([T.StructField("seq", T.LongType()), T.StructField("id", T.StringType()),
                        T.StructField("ts", T.LongType()), T.StructField("vc", T.IntegerType())])
@@ -117,3 +117,28 @@ def test_following_rows_bounded(spark):
     assert runs[1] == [10, 20, 30]
     assert runs[6] == [60, 70]
     assert runs[7] == [70]
+
+
+@pytest.mark.parametrize("size", [1, 2, 3, 1000])
+def test_frames_cross_block_borders(spark, size):
+    rows = [("a", i, None if i == 4 else i) for i in range(1, 12)] + [("b", 1, 5), (None, 1, 6), (None, 2, 7)]
+    df = spark.createDataFrame(rows, "key string, pos long, v long")
+    for n in (1, 2, 4):
+        want = {(k, p): [v for k2, p2, v in rows if k2 == k and p <= p2 < p + n] for k, p, _ in rows}
+        got = prefix.following_rows(df, ["key"], "pos", n, ["v"], rows_per_block=size).collect()
+        assert len(got) == len(rows) and {(r["key"], r["pos"]): [x["v"] for x in r["run"]] for r in got} == want
+        slid = windows.count_slide(df, ["key"], "pos", n, "v", rows_per_bucket=size).collect()
+        frames = {(k, p): [v for k2, p2, v in rows if k2 == k and p - n < p2 <= p] for k, p, _ in rows}
+        known = {at: [v for v in frame if v is not None] for at, frame in frames.items()}
+        assert {(r["key"], r["pos"]): (r["n"], r["vc_sum"]) for r in slid} == \
+            {at: (len(frame), sum(known[at]) if known[at] else None) for at, frame in frames.items()}
+
+
+@pytest.mark.parametrize("size", [3, 1000])
+def test_interval_sums_match_brute_force(spark, size):
+    rows = [(i, "ab"[i % 7 == 0], (i * i * 37) % 400, None if i % 3 == 0 else i - 20) for i in range(60)]
+    df = spark.createDataFrame(rows, "seq long, id string, ts long, vc long")
+    got = {r["seq"]: r["vc_sum"] for r in over.range_interval_sum(df, ["id"], "ts", "vc", 25, rows_per_bucket=size).collect()}
+    for seq, key, t, _ in rows:
+        frame = [v for _, k, at, v in rows if k == key and t - 25 <= at <= t and v is not None]
+        assert got[seq] == (sum(frame) if frame else None)

@@ -32,7 +32,7 @@ def test_range_frames_share_equal_times(spark):
     df = _sensors(spark, rows)
     unb = over.range_running_sum(df, ["id"], "ts", "vc")
     assert [r["vc_sum"] for r in unb.orderBy("seq").collect()] == [10, 70, 70, 120]
-    iv = over.range_interval_sum(df, ["id"], "ts", "vc", 2000, bucket_width=2000)
+    iv = over.range_interval_sum(df, ["id"], "ts", "vc", 2000, rows_per_bucket=2)
     assert [r["vc_sum"] for r in iv.orderBy("seq").collect()] == [10, 70, 70, 50]
 
 
@@ -56,7 +56,7 @@ def test_count_windows(spark):
     df = _sensors(spark, rows)
     tumble = windows.count_tumble(df, ["id"], "seq", 3, [F.sum("vc").alias("v")])
     assert sorted((r["first_seq"], r["v"]) for r in tumble.collect()) == [(1, 60), (4, 150)]
-    slide = windows.count_slide(df, ["id"], "seq", 3, "vc")
+    slide = windows.count_slide(df, ["id"], "seq", 3, "vc", rows_per_bucket=2)
     assert [(r["n"], r["vc_sum"]) for r in slide.orderBy("seq").collect()][:4] == \
         [(1, 10), (2, 30), (3, 60), (3, 90)]
 

@@ -5,16 +5,16 @@
 - Interval join: equi-join on key with a range condition on time, which
   Spark plans as a sort-merge join with a post-filter (and on streams uses
   to evict state once both watermarks pass).
-- As-of join to a small control table: every control row is valid from its
-  time until the next one; the table is broadcast after its size is checked,
-  and a bucketed equi-join takes over above the limit.
+- As-of join to a control table: every control row is valid from its time
+  until the next one and is found by time slot, an equi-join that is sent to
+  every task if the table's checked size allows it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideline.operators import prefix
@@ -63,30 +63,32 @@ def validity_ranges(control: DataFrame, t: str, seq: str, small: bool = False) -
 
 
 def as_of_join(df: DataFrame, control: DataFrame, t: str, ct: str, cseq: str,
-               max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-               bucket: int = 3_600_000) -> DataFrame:
+               max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Left-join each row to the control row in force at ``df.t``.
 
     The control row in force is the one with the largest ``(ct, cseq)``
     among those with ``ct <= t``. Control columns are null when none is.
+
+    The time of the control table is cut into as many equal slots as it has
+    rows, and each control row is listed in the slots in which it is in force,
+    at most two entries a row on average. Rows look up their slot in a hash
+    table instead of meeting every control row.
     """
-    n = control.count()
-    small = n <= max_broadcast_rows
-    ranges = validity_ranges(control, ct, cseq, small=small).where(
-        F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from")))
-    d, c = df.alias("d"), None
-    in_force = lambda c_: ((F.col(f"d.{t}") >= F.col(f"{c_}.valid_from"))
-                           & (F.col(f"{c_}.valid_to").isNull()
-                              | (F.col(f"d.{t}") < F.col(f"{c_}.valid_to"))))
-    if small:
-        c = F.broadcast(ranges).alias("c")
-        return d.join(c, in_force("c"), "left")
-    # Large control table: equi-join on time buckets. Each range is copied to
-    # the buckets it overlaps; open ends stop at the last bucket of the data.
-    last = df.agg(F.max(t)).collect()[0][0]
-    last = 0 if last is None else int(last)
-    hi = F.coalesce(F.col("valid_to") - 1, F.greatest(F.lit(last), F.col("valid_from")))
-    cb = ranges.withColumn("_b", F.explode(F.sequence(F.floor(F.col("valid_from") / bucket),
-                                                      F.floor(hi / bucket)))).alias("c")
-    db = df.withColumn("_b", F.floor(F.col(t) / bucket)).alias("d")
-    return db.join(cb, (F.col("d._b") == F.col("c._b")) & in_force("c"), "left").drop("_b")
+    n, first, last = control.agg(F.count(F.lit(1)), F.min(ct), F.max(ct)).first()
+    first, last = first or 0, last or 0
+    width = max(1, -(-(last - first + 1) // max(n, 1)))
+
+    def slot(at: Column) -> Column:
+        return F.floor((at - F.lit(first)) / F.lit(width))
+
+    last_slot = F.lit((last - first) // width)
+    ranges = validity_ranges(control, ct, cseq, small=n <= max_broadcast_rows).where(
+        F.col("valid_from").isNotNull() & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("valid_from"))))
+    listed = ranges.withColumn("_slot", F.explode(F.sequence(
+        slot(F.col("valid_from")), F.coalesce(slot(F.col("valid_to") - 1), last_slot))))
+    if n <= max_broadcast_rows:
+        listed = F.broadcast(listed)
+    d, c = df.withColumn("_slot", F.least(slot(F.col(t)), last_slot)).alias("d"), listed.alias("c")
+    in_force = ((F.col("d._slot") == F.col("c._slot")) & (F.col(f"d.{t}") >= F.col("c.valid_from"))
+                & (F.col("c.valid_to").isNull() | (F.col(f"d.{t}") < F.col("c.valid_to"))))
+    return d.join(c, in_force, "left").drop("_slot")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from . import prefix
@@ -26,26 +26,22 @@ def range_running_sum(df: DataFrame, keys: Sequence[str], t: str, value: str,
 
 
 def range_interval_sum(df: DataFrame, keys: Sequence[str], t: str, value: str, width: int,
-                       out: str = "vc_sum", bucket_width: int | None = None) -> DataFrame:
-    """Sum of ``value`` over rows of the key with ``t`` in ``[t - width, t]``.
-
-    Rows are split into time buckets of ``bucket_width`` (default 24 x
-    ``width``) per key, and each row is also copied into the next bucket when
-    it lies within ``width`` of that bucket's start. Every frame then falls
-    inside one bucket, so a hot key is spread over its buckets.
+                       out: str = "vc_sum",
+                       rows_per_bucket: int = prefix.DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Sum of whole-number ``value`` over rows of the key with ``t`` in ``[t - width, t]``.
+
+    The sum of a frame is the running total at its end less the total before
+    its start. Each instant therefore adds a second mark at ``t - width``, and
+    one running sum over all marks gives both totals. Running sums are split
+    by range, so neither a busy key nor a wide frame lands in one task.
     """
-    bw = bucket_width or 24 * width
-    if bw < width:
-        raise ValueError("bucket_width must be at least the frame width")
-    per_instant = df.groupBy(*keys, t).agg(F.sum(value).alias("_s"))
-    b = F.floor(F.col(t) / F.lit(bw))
-    spill = F.col(t) >= (b + 1) * F.lit(bw) - F.lit(width)
-    copies = per_instant.select(
-        *keys, t, "_s", F.explode(F.when(spill, F.array(F.struct(b.alias("_b"), F.lit(False).alias("_halo")),
-                                                        F.struct((b + 1).alias("_b"), F.lit(True).alias("_halo"))))
-                                  .otherwise(F.array(F.struct(b.alias("_b"), F.lit(False).alias("_halo")))))
-        .alias("_c")).select(*keys, t, "_s", "_c._b", "_c._halo")
-    w = Window.partitionBy(*keys, "_b").orderBy(F.col(t)).rangeBetween(-width, 0)
-    summed = (copies.withColumn(out, F.sum("_s").over(w))
-              .where(~F.col("_halo")).select(*keys, t, out))
-    return df.join(summed, [*keys, t], "left")
+    per_instant = df.groupBy(*keys, t).agg(F.sum(value).alias("_s"), F.count(value).alias("_n"))
+    start = F.struct((F.col(t) - F.lit(width)).alias("_at"), F.lit(-1).alias("_sign"),
+                     F.lit(None).cast(per_instant.schema["_s"].dataType).alias("_s"), F.lit(0).cast("long").alias("_n"))
+    end = F.struct(F.col(t).alias("_at"), F.lit(1).alias("_sign"), F.col("_s"), F.col("_n"))
+    marks = per_instant.select(*keys, t, F.explode(F.array(start, end)).alias("_m")).select(*keys, t, "_m.*")
+    totals = prefix.running(marks, keys, ["_at", "_sign"], {"_total": ("sum", F.col("_s")), "_count": ("sum", F.col("_n"))},
+                            rows_per_bucket=rows_per_bucket)
+    summed = totals.groupBy(*keys, t).agg(
+        F.sum(F.col("_sign") * F.coalesce("_total", F.lit(0))).alias("_sum"), F.sum(F.col("_sign") * F.col("_count")).alias("_rows"))
+    return df.join(summed.select(*keys, t, F.when(F.col("_rows") > 0, F.col("_sum")).alias(out)), [*keys, t], "left")

@@ -5,8 +5,9 @@ one task, and an un-keyed running total sends the whole table to one task.
 Both break when one sensor or user holds a third of the rows. This module
 computes the same running values in three steps:
 
-1. Cut the order column into ranges of about ``rows_per_bucket`` rows from
-   approximate quantiles (``_gb``, the global bucket). A key whose row count
+1. Cut the order column into ranges of about ``rows_per_bucket`` rows
+   (``_gb``, the global bucket). One pass over that column gives the row count
+   and the cuts, from a mergeable quantile sketch. A key whose row count
    exceeds the bucket size gets buckets of its own (``_kb``), cut by its own
    row counts; small keys keep one bucket, so the partial table stays close
    to one row per key.
@@ -30,9 +31,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
-# Upper bound on the number of ranges; beyond it ranges grow instead, which
-# keeps the quantile sketch and the per-range prefix table bounded.
-MAX_BUCKETS = 100_000
+# Values that the quantile sketch keeps per level, and the ranges that it can
+# tell apart; with more rows, ranges grow instead. Both keep what a task sends
+# to the sketch, and the per-range prefix table, small at any input size.
+SKETCH_SIZE = 4096
+MAX_BUCKETS = 4096
 
 KINDS = ("sum", "count", "min", "max", "first", "union")
 
@@ -51,16 +54,17 @@ def global_buckets(df: DataFrame, order_col: str, rows_per_bucket: int,
     bucket. ``sample`` is the frame used to size and cut the ranges
     (defaults to ``df``); only its ``order_col`` is read.
     """
-    src = (sample if sample is not None else df).select(order_col)
-    n = src.count()
+    src = (sample if sample is not None else df).select(F.col(order_col).cast("double").alias("_o"))
+    sketch = src.agg(F.kll_sketch_agg_double("_o", F.lit(SKETCH_SIZE)).alias("sketch")) \
+        .select("sketch", F.kll_sketch_get_n_double("sketch").alias("n")).first()
+    n = sketch["n"] or 0
     nb = min(MAX_BUCKETS, max(1, math.ceil(n / rows_per_bucket)))
     per_bucket = max(rows_per_bucket, math.ceil(n / nb))
     if nb == 1:
         return df.withColumn("_gb", F.lit(0)), 1, per_bucket
-    probs = [i / nb for i in range(1, nb)]
-    cuts = sorted(set(src.approxQuantile(order_col, probs, 0.25 / nb)))
-    if not cuts:
-        return df.withColumn("_gb", F.lit(0)), 1, per_bucket
+    ranks = F.lit([i / nb for i in range(1, nb)])
+    cuts = sorted(set(df.sparkSession.createDataFrame([(sketch["sketch"],)], "sketch binary")
+                      .select(F.kll_sketch_get_quantile_double("sketch", ranks)).first()[0]))
     from pyspark.ml.feature import Bucketizer
 
     splits = [-math.inf] + [float(c) for c in cuts] + [math.inf]
@@ -250,22 +254,36 @@ def next_row(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         F.struct(*[F.col("_next_s")[f].alias(f) for f in fields]))).drop("_next_s", *rev)
 
 
+def position_blocks(df: DataFrame, pos: str, before: int = 0, after: int = 0,
+                    rows_per_block: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
+    """Cut the rows of a key into blocks of positions, so that no task holds a whole hot key.
+
+    ``pos`` numbers the rows 1, 2, ... without gaps. Adds ``_block`` and
+    ``_own``. Each block also holds copies of the ``before`` rows ahead of it
+    and the ``after`` rows behind it, with ``_own`` false, so a frame of that
+    width never leaves its block; all other rows stay single.
+    """
+    size = max(rows_per_block, before, after)
+    block = F.floor((F.col(pos) - 1) / F.lit(size))
+    place = F.pmod(F.col(pos) - 1, F.lit(size))
+    single, none = F.array(block), F.array().cast("array<bigint>")
+    blocks = F.concat(single,
+                      F.when((place < after) & (block > 0), F.array(block - 1)).otherwise(none),
+                      F.when(place >= size - before, F.array(block + 1)).otherwise(none))
+    return df.withColumn("_block", F.explode(blocks)).withColumn("_own", F.col("_block") == block)
+
+
 def following_rows(df: DataFrame, keys: Sequence[str], pos: str, n: int,
-                   fields: Sequence[str], name: str = "run") -> DataFrame:
+                   fields: Sequence[str], name: str = "run",
+                   rows_per_block: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """One row per start position with an array of the ``n`` rows from it on.
 
-    ``pos`` numbers the rows of a key 1, 2, ... without gaps. Every row is
-    copied to the ``n`` starts it belongs to and each start is aggregated on
-    its own, so a group never holds more than ``n`` rows. The array is in
+    ``pos`` numbers the rows of a key 1, 2, ... without gaps. The array is in
     position order and shorter than ``n`` near the end of a key; the output
     has ``keys``, ``pos`` (the start) and ``name``.
     """
-    copies = df.select(*keys, F.col(pos).alias("_p"), *fields,
-                       F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("_k"))
-    grouped = (copies.withColumn(pos, F.col("_p") - F.col("_k"))
-               .where(F.col(pos) >= 1)
-               .groupBy(*keys, pos)
-               .agg(F.sort_array(F.collect_list(F.struct(
-                   F.col("_k"), *[F.col(f) for f in fields]))).alias("_run")))
-    return grouped.select(*keys, pos, F.transform(
-        "_run", lambda s: F.struct(*[s[f].alias(f) for f in fields])).alias(name))
+    blocks = position_blocks(df.select(*keys, pos, *[f for f in fields if f not in (*keys, pos)]), pos,
+                             after=n - 1, rows_per_block=rows_per_block)
+    frame = Window.partitionBy(*keys, "_block").orderBy(pos).rowsBetween(0, n - 1)
+    return (blocks.withColumn(name, F.collect_list(F.struct(*[F.col(f) for f in fields])).over(frame))
+            .where("_own").select(*keys, pos, name))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from . import prefix
@@ -86,16 +86,14 @@ def count_slide(df: DataFrame, keys: Sequence[str], seq: str, n: int,
                 value: str, rows_per_bucket: int = prefix.DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """At every row, aggregate it and up to ``n - 1`` rows before it in ``seq`` order.
 
-    Each row is copied into the ``n`` windows it belongs to and every window
-    is aggregated on its own, which keeps groups at ``n`` rows whatever the
-    key's size. Output: ``keys``, ``seq``, ``n`` (rows in the window) and
-    ``vc_sum`` (sum of non-null ``value``).
+    Windows slide within blocks of positions, which also hold the last rows of
+    the block before, so a hot key is spread over many tasks. Output: ``keys``,
+    ``seq``, ``n`` (rows in the window) and ``vc_sum`` (sum of non-null ``value``).
     """
     numbered = prefix.row_position(df, keys, [seq], "_pos", rows_per_bucket=rows_per_bucket)
-    copies = numbered.select(*keys, seq, value, "_pos",
-                             F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("_k"))
-    grouped = (copies.groupBy(*keys, (F.col("_pos") + F.col("_k")).alias("_end"))
-               .agg(F.max(F.when(F.col("_k") == 0, F.col(seq))).alias(seq),
-                    F.count(F.lit(1)).cast("int").alias("n"),
-                    F.sum(value).alias("vc_sum")))
-    return grouped.where(F.col(seq).isNotNull()).drop("_end")
+    blocks = prefix.position_blocks(numbered.select(*keys, seq, value, "_pos"), "_pos", before=n - 1,
+                                    rows_per_block=rows_per_bucket)
+    frame = Window.partitionBy(*keys, "_block").orderBy("_pos").rowsBetween(1 - n, 0)
+    return (blocks.select(*keys, seq, "_own", F.count(F.lit(1)).over(frame).cast("int").alias("n"),
+                          F.sum(value).over(frame).alias("vc_sum"))
+            .where("_own").drop("_own"))
