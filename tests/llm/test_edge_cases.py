@@ -79,7 +79,10 @@ def test_token_files(spark, odd, empty, tmp_path):
     assert [tuple(r) for r in found] == [(d, s, len(x), zlib.crc32(x)) for (d, _), s, x in zip(ordered, start, ids)]
     shard = spark.read.parquet(str(tmp_path / "ids")).where("array_contains(doc_ids, 7)").first().asDict()
     at = shard["doc_ids"].index(7)
-    assert token_files.decode_document(shard, at).tolist() == ids[[d for d, _ in ordered].index(7)].tolist()
+    want = ids[[d for d, _ in ordered].index(7)].tolist()
+    assert token_files.decode_document(shard, at).tolist() == want
+    for first, last in ((0, 1), (100, 117), (len(want) - 3, None), (5, 5), (9, 10 ** 9)):
+        assert token_files.decode_document(shard, at, first, last).tolist() == want[first:last]
     token_files.write_token_files(empty, str(tmp_path / "none"), path)
     assert token_files.read_token_files(spark, str(tmp_path / "none")).count() == 0
 
@@ -110,6 +113,17 @@ def test_packing(odd, empty):
     assert packing.pack_documents(empty).count() == 0
 
 
+def test_documents_move_to_their_shards(odd, empty, tmp_path):
+    names = ["01", "2", "x/y"]
+    moved = sharding.write_shards(odd, str(tmp_path / "docs"), names)
+    assert moved.columns == [*(c for c in odd.columns if c != "shard"), "shard"]
+    place = {r["doc_id"]: r["shard"] for r in sharding.assign_shards(odd, names).collect()}
+    assert sorted(map(str, moved.select("doc_id", "text", "shard").collect())) == \
+        sorted(str(r) for r in sharding.assign_shards(odd, names).select("doc_id", "text", "shard").collect())
+    assert set(place.values()) <= set(names)
+    assert sharding.write_shards(empty, str(tmp_path / "none"), names).count() == 0
+
+
 def test_sharding(odd, empty):
     placed = sharding.assign_shards(odd, ["a", "b", "c"])
     assert placed.count() == len(TEXTS) + 1 and set(placed.columns) == {*odd.columns, "slot"}

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.llm.tables import read
+from tideline.session import scratch_path
 
 SLOTS = 65_537
 
@@ -53,12 +54,19 @@ def assign_shards(docs: DataFrame, shards: Sequence[str], key: str = "doc_id", s
     return placed.join(F.broadcast(table), "slot").select(*(c for c in placed.columns if c != "slot"), "slot", "shard")
 
 
-def write_shards(docs: DataFrame, path: str, shards: Sequence[str], key: str = "doc_id", files: int = 8) -> None:
-    """Write ``docs`` to ``path``, which must not exist, with a folder for each shard of about ``files`` files."""
-    placed = assign_shards(docs, shards, key)
-    placed.repartition("shard", F.pmod(F.xxhash64("slot"), F.lit(files))).drop("slot").write.partitionBy("shard").parquet(path)
+def write_shards(docs: DataFrame, path: str, shards: Sequence[str], key: str = "doc_id", slots: int = SLOTS) -> DataFrame:
+    """Move ``docs`` into a folder for each shard below ``path``, which must not exist, and return them read back.
+
+    A shard gets as many files as its size calls for: Spark splits large shards
+    among tasks and lets small ones share a task. Empty shards have no folder.
+    The result has the columns of ``docs`` and ``shard``.
+    """
+    placed = assign_shards(docs, shards, key, slots).drop("slot")
+    placed.hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
+    return docs.sparkSession.read.schema(placed.schema).parquet(path)
 
 
 def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Shard of all ``documents`` among 64."""
-    return assign_shards(read(spark, base_dir, "documents").select("doc_id"), [f"shard-{i:03d}" for i in range(64)])
+    """Write all ``documents`` into 64 shards; doc_id and shard as the written files have them."""
+    path = f"{scratch_path(spark, 'document-shards')}/data"
+    return write_shards(read(spark, base_dir, "documents"), path, [f"shard-{i:03d}" for i in range(64)]).select("doc_id", "shard")

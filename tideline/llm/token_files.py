@@ -142,11 +142,30 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     ordered.mapInArrow(_writer(tokenizer, end_id, shard_ids), _SPARK_SCHEMA).write.parquet(path)
 
 
-def decode_document(shard: dict, i: int) -> np.ndarray:
-    """Ids of document ``i`` of a shard, read from its own symbols only."""
-    starts, sizes, flat = expansions(np.reshape(shard["rules"], (-1, 2)).astype(np.int64), shard["first_rule"])
-    symbols = np.frombuffer(shard["payload"], f"<u{shard['width']}")[shard["symbols"][i]:shard["symbols"][i + 1]]
-    return flat[tx.runs_at(starts[symbols], sizes[symbols])]
+def decode_document(shard: dict, i: int, first: int = 0, last: int | None = None) -> np.ndarray:
+    """Ids ``first`` up to ``last`` (by default all) of document ``i`` of a shard.
+
+    The stored lengths tell where the ids of each symbol begin, so only rules
+    that reach into the wanted range are expanded.
+    """
+    vocabulary, rules = shard["first_rule"], np.reshape(shard["rules"], (-1, 2)).astype(np.int64)
+    lengths = np.append(np.asarray(shard["lengths"], np.int64), 1)
+
+    def size(symbols: np.ndarray) -> np.ndarray:
+        return lengths[np.where(symbols < vocabulary, len(rules), symbols - vocabulary)]
+
+    symbols = np.frombuffer(shard["payload"], f"<u{shard['width']}")[shard["symbols"][i]:shard["symbols"][i + 1]].astype(np.int64)
+    at = np.cumsum(size(symbols)) - size(symbols)
+    first, last, _ = slice(first, last).indices(int(size(symbols).sum()))
+    ids = np.zeros(max(last - first, 0), np.int32)
+    while len(symbols):
+        wanted = (at < last) & (at + size(symbols) > first)
+        symbols, at = symbols[wanted], at[wanted]
+        plain = symbols < vocabulary
+        ids[at[plain] - first] = symbols[plain]
+        left, right = rules[symbols[~plain] - vocabulary].T
+        symbols, at = np.concatenate([left, right]), np.concatenate([at[~plain], at[~plain] + size(left)])
+    return ids
 
 
 def _reader(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
