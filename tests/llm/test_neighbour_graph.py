@@ -1,4 +1,5 @@
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from tideline.llm import neighbour_graph
@@ -46,3 +47,11 @@ def test_few_vectors_and_none(spark):
     assert [tuple(r)[:3] for r in sorted(got.collect())] == [r[:3] for r in slow(few, 20)]
     for vectors in ([], [(0, [1.0, 2.0])]):
         assert neighbour_graph.approximate_nearest(table(spark, vectors), F.lit(True)).count() == 0
+
+
+def test_a_visit_brings_home_only_what_has_a_place_in_the_pool():
+    vectors = np.array([[1, 0], [0.9, 0], [0.4, 1], [0.7, 1]], np.float16)
+    hood = pd.DataFrame({"node": range(4), "small": [v.tobytes() for v in vectors], "met": [np.array([1, 2, 3]), None, None, None]})
+    asking = pd.DataFrame({"query": [8, 9], "small": [vectors[0].tobytes()] * 2, "visits": [[0], [0]], "least": [0.6, None]})
+    found = neighbour_graph._visit(asking, hood)
+    assert sorted(zip(found["query"], found["node"])) == [(8, 1), (8, 3), (9, 1), (9, 2), (9, 3)]

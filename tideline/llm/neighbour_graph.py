@@ -31,6 +31,8 @@ SETTLED = 0.06
 ROUNDS = 8
 #: The best nodes that a query keeps and visits.
 BEAM = 256
+#: The nodes that a query visits at once while it knows fewer than that.
+FIRST_VISITS = 8
 #: The walk ends once no more than this share of all those nodes is left to visit.
 STRAGGLERS = 0.005
 
@@ -164,30 +166,42 @@ def neighbour_graph(nodes: DataFrame) -> DataFrame:
 
 
 def _visit(asking: pd.DataFrame, hood: pd.DataFrame) -> pd.DataFrame:
-    """Scores of the neighbours of the nodes that each query visits in one block."""
+    """Scores of the neighbours of the nodes that each query visits in one block, if its pool has a place for them."""
     parts = []
     if len(asking) and len(hood):
         nodes, vectors, own, places = _met(hood.sort_values("node"))
-        for query, small, visits in zip(asking["query"], _matrix(asking["small"]), asking["visits"]):
+        least = asking["least"].fillna(-np.inf).to_numpy(np.float32)
+        for query, small, visits, worst in zip(asking["query"], _matrix(asking["small"]), asking["visits"], least):
             seen = np.unique(places[np.searchsorted(own, visits)])
             seen = seen[seen >= 0]
             scores = vectors[seen] @ small
             best = _best(scores[None], BEAM)[0]
+            best = best[scores[best] >= worst]
             parts.append(pd.DataFrame({"query": query, "node": nodes[seen[best]], "score": scores[best]}))
     return pd.concat(parts) if parts else pd.DataFrame({"query": [], "node": [], "score": []})
 
 
 def walk(nodes: DataFrame, graph: DataFrame, starts: DataFrame) -> DataFrame:
-    """The ``BEAM`` best nodes that each query reaches from itself: query, node, score. ``starts`` names nodes (query)."""
+    """The ``BEAM`` best nodes that each query reaches from itself: query, node, score. ``starts`` names nodes (query).
+
+    What a block finds for a query has to beat the worst of its pool. Until the pool is full and has
+    such a limit, only the best few are visited, so that a query does not bring home the best
+    of every block, whose number grows with the table.
+    """
     hoods = kept(_hoods(nodes, graph), "neighbourhoods")
     small = nodes.select(F.col("node").alias("query"), "small")
     pool = starts.select("query", F.col("query").alias("node"), F.lit(float("inf")).cast("float").alias("score"), F.lit(False).alias("visited"))
     best = Window.partitionBy("query").orderBy(F.desc("score"), "node")
+    whole = Window.partitionBy("query")
+    turn = Window.partitionBy("query", "visited").orderBy(F.desc("score"), "node")
     while True:
-        asking = pool.where("NOT visited").groupBy("query", _block_of("node").alias("block")).agg(F.collect_list("node").alias("visits")) \
-            .join(small, "query")
+        known = pool.withColumn("least", F.when(F.count(F.lit(1)).over(whole) == BEAM, F.min("score").over(whole))) \
+            .withColumn("now", ~F.col("visited") & (F.col("least").isNotNull() | (F.row_number().over(turn) <= FIRST_VISITS)))
+        asking = known.where("now").groupBy("query", _block_of("node").alias("block")) \
+            .agg(F.collect_list("node").alias("visits"), F.max("least").alias("least")).join(small, "query")
         found = asking.groupBy("block").cogroup(hoods.groupBy("block")).applyInPandas(_visit, "query long, node long, score float")
-        pool = kept(pool.withColumn("visited", F.lit(True)).unionByName(found.withColumn("visited", F.lit(False)))
+        pool = kept(known.select("query", "node", "score", (F.col("visited") | F.col("now")).alias("visited"))
+                    .unionByName(found.withColumn("visited", F.lit(False)))
                     .groupBy("query", "node").agg(F.max("score").alias("score"), F.max("visited").alias("visited"))
                     .withColumn("n", F.row_number().over(best)).where(F.col("n") <= BEAM).drop("n"), "pool")
         left, total = pool.agg(F.count_if(~F.col("visited")), F.count(F.lit(1))).first()
