@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.time import SECOND, event_time, utc_date
-from ..operators import prefix, ranking, windows
+from ..operators import partitioning, prefix, ranking, windows
 from ..operators.dedup import one_per_seq
 from ..sources.tables import read_table
 
@@ -39,10 +39,10 @@ def hot_items_frame(behavior: DataFrame, size: str = "2 hours", slide: str = "1
     (window, item) with a partial aggregate before the shuffle, then a
     group-limited ``row_number`` per window end.
     """
-    pv = one_per_seq(page_view_rows(behavior).select("seq", "item_id", "ts"))
-    counts = windows.window_aggregate(
-        pv.withColumn("et", event_time("ts", SECOND)), ["item_id"], "et", size,
-        [F.count(F.lit(1)).alias("item_count")], slide=slide)
+    views = page_view_rows(behavior).select(
+        "seq", "item_id", F.window(event_time("ts", SECOND), size, slide)["end"].alias("w_end"))
+    counts = partitioning.in_small_tasks(views, ["item_id", "w_end"]) \
+        .groupBy("item_id", "w_end").agg(F.count_distinct("seq").alias("item_count"))
     top = ranking.top_n(counts, ["w_end"], [F.col("item_count").desc(), F.col("item_id")], k)
     return top.select("w_end", "item_id", "item_count", "rk")
 
