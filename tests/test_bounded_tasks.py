@@ -33,3 +33,9 @@ def shuffles(df, capsys) -> list[str]:
 def test_hot_items(spark, base, capsys):
     views = spark.read.parquet(f"{base}/behavior_log.parquet").where("behavior = 'pv'").count()
     assert f"item_id, w_end, {-(-2 * views // 10)}" in shuffles(traffic.hot_items(spark, base), capsys)
+
+
+def test_category_funnel(spark, base, capsys):
+    funnel = traffic.category_daily_funnel(spark, base)
+    assert "user_id, category_id, 60" in shuffles(funnel, capsys)
+    assert sum(r["pv"] + r["buy"] for r in funnel.collect()) == 590

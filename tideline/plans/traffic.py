@@ -403,19 +403,22 @@ def category_daily_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     item's rows. The counts and distinct users combine map-side per
     (category, day).
     """
-    rows = one_per_seq(read_table(spark, base_dir, "behavior_log").where(
-        F.col("ts").isNotNull() & F.col("behavior").isin(*KNOWN_BEHAVIORS))
-        .select("seq", "user_id", "item_id", "category_id", "behavior", "ts"))
-    item_category = (read_table(spark, base_dir, "behavior_log")
-                     .where(F.col("category_id").isNotNull() & F.col("item_id").isNotNull())
+    log = read_table(spark, base_dir, "behavior_log")
+    rows = log.where(F.col("ts").isNotNull() & F.col("behavior").isin(*KNOWN_BEHAVIORS)).select(
+        "seq", "user_id", "item_id", "category_id", "behavior", utc_date("ts").alias("day"))
+    item_category = (log.where(F.col("category_id").isNotNull() & F.col("item_id").isNotNull())
                      .groupBy("item_id").agg(F.max("category_id").alias("_item_category")))
-    filled = (rows.join(item_category, "item_id", "left")
-              .withColumn("category_id", F.coalesce("category_id", "_item_category")))
-    is_ = lambda b: F.col("behavior") == b
-    return filled.groupBy("category_id", utc_date("ts").alias("day")).agg(
-        *[F.count(F.when(is_(b), 1)).alias(b) for b in KNOWN_BEHAVIORS],
-        F.countDistinct(F.when(is_("pv"), F.col("user_id"))).alias("pv_users"),
-        F.countDistinct(F.when(is_("buy"), F.col("user_id"))).alias("buy_users"))
+    found = (rows.where(F.col("category_id").isNull()).join(item_category, "item_id", "left")
+             .withColumn("category_id", F.col("_item_category")))
+    fields = ["seq", "user_id", "category_id", "behavior", "day"]
+    filled = rows.where(F.col("category_id").isNotNull()).select(fields).unionByName(found.select(fields))
+    dealt = filled.repartition(partitioning.task_count(rows), "user_id", "category_id")
+    per_user = one_per_seq(dealt).groupBy("category_id", "day", "user_id").agg(
+        *[F.count_if(F.col("behavior") == b).alias(b) for b in KNOWN_BEHAVIORS])
+    known = F.col("user_id").isNotNull()
+    return per_user.groupBy("category_id", "day").agg(
+        *[F.sum(b).alias(b) for b in KNOWN_BEHAVIORS],
+        F.count_if(known & (F.col("pv") > 0)).alias("pv_users"), F.count_if(known & (F.col("buy") > 0)).alias("buy_users"))
 
 
 CATEGORY_DAILY_FUNNEL_SQL = """
