@@ -39,3 +39,7 @@ def test_category_funnel(spark, base, capsys):
     funnel = traffic.category_daily_funnel(spark, base)
     assert "user_id, category_id, 60" in shuffles(funnel, capsys)
     assert sum(r["pv"] + r["buy"] for r in funnel.collect()) == 590
+
+
+def test_pairs_of_items_are_not_shuffled_again_for_their_sizes(spark, base, capsys):
+    assert not [keys for keys in shuffles(traffic.related_items(spark, base), capsys) if keys.startswith(("low", "high"))]
