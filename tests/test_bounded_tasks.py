@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tideline.operators import partitioning
-from tideline.plans import traffic
+from tideline.plans import traffic, wall_clock
 
 
 @pytest.fixture
@@ -41,5 +41,9 @@ def test_category_funnel(spark, base, capsys):
     assert sum(r["pv"] + r["buy"] for r in funnel.collect()) == 590
 
 
+def test_readings_and_clock_are_shuffled_once_each(spark, base, capsys):
+    assert shuffles(wall_clock.handled_readings(spark, base), capsys) == ["seq, 240", "seq, 240"]
+
+
 def test_pairs_of_items_are_not_shuffled_again_for_their_sizes(spark, base, capsys):
     assert not [keys for keys in shuffles(traffic.related_items(spark, base), capsys) if keys.startswith(("low", "high"))]

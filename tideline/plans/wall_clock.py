@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.time import MILLI, event_time
-from ..operators import prefix, windows
+from ..operators import partitioning, prefix, windows
 from ..operators.dedup import one_per_seq
+from ..session import scratch_path
 from ..sources.tables import read_table
-from .sensors import DEDUP, readings
+from .sensors import DEDUP
 
 
 def clock_rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -22,8 +23,13 @@ def clock_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def handled_readings(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Readings with ``proc_ts``, the recorded clock when they were handled; readings without one are left out."""
-    return readings(spark, base_dir).join(clock_rows(spark, base_dir), "seq")
+    """Readings with ``proc_ts``, the recorded clock when they were handled; readings without one are left out.
+
+    Both tables are dealt by ``seq`` once, which serves to drop copies and to join.
+    """
+    measured, clock = read_table(spark, base_dir, "sensor_reading"), read_table(spark, base_dir, "reading_clock")
+    tasks = partitioning.task_count(measured, held=4)  # both tables, to drop copies and to join
+    return one_per_seq(measured.repartition(tasks, "seq")).join(one_per_seq(clock.repartition(tasks, "seq")), "seq")
 
 
 def processing_time_window(spark: SparkSession, base_dir: str, size: int = 5, slide: int = 2, gap: int = 3) -> DataFrame:
@@ -32,9 +38,13 @@ def processing_time_window(spark: SparkSession, base_dir: str, size: int = 5, sl
     Readings handled at the same instant are added up first, so that an outage, after
     which hours of readings share one instant, leaves one row per sensor. A session ends
     ``gap`` seconds after its last instant; one that comes exactly then still belongs to it.
+    These sums are written once and read for each kind of window, instead of joining and adding up again.
     """
     instants = handled_readings(spark, base_dir).groupBy("id", "proc_ts").agg(
         F.count(F.lit(1)).alias("n"), F.sum("vc").alias("vc_sum"))
+    path = f"{scratch_path(spark, 'handled-instants')}/data"
+    instants.write.parquet(path)
+    instants = spark.read.schema(instants.schema).parquet(path)
     totals = [F.sum("n").alias("n"), F.sum("vc_sum").alias("vc_sum")]
     timed = instants.withColumn("at", event_time("proc_ts", MILLI))
     tumbling = windows.window_aggregate(timed, ["id"], "at", f"{size} seconds", totals)
