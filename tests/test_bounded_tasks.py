@@ -35,6 +35,13 @@ def test_hot_items(spark, base, capsys):
     assert f"item_id, w_end, {-(-2 * views // 10)}" in shuffles(traffic.hot_items(spark, base), capsys)
 
 
+def test_hot_items_in_sql(spark, base, capsys):
+    source = spark.read.parquet(f"{base}/behavior_log.parquet").selectExpr("*", "timestamp_seconds(ts) AS et")
+    assert "item_id, w_end, 77" in shuffles(spark.sql(traffic.HOT_ITEMS_BY_SQL, source=source, tasks=77), capsys)
+    assert sorted(map(tuple, traffic.hot_items_to_keyed_table(spark, base).select("w_end", "item_id", "item_count", "rk").collect())) \
+        == sorted(map(tuple, traffic.hot_items(spark, base).collect()))
+
+
 def test_category_funnel(spark, base, capsys):
     funnel = traffic.category_daily_funnel(spark, base)
     assert "user_id, category_id, 60" in shuffles(funnel, capsys)

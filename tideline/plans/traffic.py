@@ -35,9 +35,11 @@ def hot_items_frame(behavior: DataFrame, size: str = "2 hours", slide: str = "1
                     k: int = 3) -> DataFrame:
     """Top ``k`` items by page views per sliding window, ties broken by item id.
 
-    Plan: filter and prune at the scan, drop redelivered copies, count per
-    (window, item) with a partial aggregate before the shuffle, then a
-    group-limited ``row_number`` per window end.
+    Plan: filter and prune at the scan, deal each view to its windows by
+    (item, window) in one shuffle, count there without redelivered copies (a copy
+    has the same item and time, so it comes to the same task), then a
+    group-limited ``row_number`` per window end. A popular item is spread over
+    as many tasks as it has windows.
     """
     views = page_view_rows(behavior).select(
         "seq", "item_id", F.window(event_time("ts", SECOND), size, slide)["end"].alias("w_end"))
@@ -357,10 +359,11 @@ UNION ALL SELECT 'marketing', seq, user_id, make_timestamp(ts * 1000) FROM marke
 # ------------------------------------------------------ SQL into a keyed table
 
 HOT_ITEMS_BY_SQL = """
-WITH pv AS (SELECT seq, item_id, et FROM {source}
-            WHERE behavior = 'pv' AND ts IS NOT NULL GROUP BY seq, item_id, et),
-c AS (SELECT w.end AS w_end, item_id, count(*) AS item_count
-      FROM (SELECT window(et, '2 hours', '1 hour') AS w, item_id FROM pv) GROUP BY w, item_id)
+WITH pv AS (SELECT seq, item_id, window(et, '2 hours', '1 hour') AS w FROM {source}
+            WHERE behavior = 'pv' AND ts IS NOT NULL),
+dealt AS (SELECT /*+ REPARTITION({tasks}, item_id, w_end) */ seq, item_id, w_end
+          FROM (SELECT seq, item_id, w.end AS w_end FROM pv)),
+c AS (SELECT w_end, item_id, count(DISTINCT seq) AS item_count FROM dealt GROUP BY w_end, item_id)
 SELECT w_end, CAST(rk AS BIGINT) AS rk, item_id, item_count FROM (
   SELECT *, row_number() OVER (PARTITION BY w_end ORDER BY item_count DESC, item_id) AS rk FROM c)
 WHERE rk <= 3
@@ -379,7 +382,8 @@ def hot_items_to_keyed_table(spark: SparkSession, base_dir: str, root: str | Non
 
     root = root or scratch_path(spark, "hot-items-table")
     source = read_table(spark, base_dir, "behavior_log").withColumn("et", event_time("ts"))
-    result = spark.sql(HOT_ITEMS_BY_SQL, source=source)
+    tasks = partitioning.task_count(page_view_rows(source), held=2)  # once for each of its windows
+    result = spark.sql(HOT_ITEMS_BY_SQL, source=source, tasks=tasks)
     keyed_table.upsert(spark, root, result, ["w_end", "rk"])
     return keyed_table.current(spark, root).select("w_end", "rk", "item_id", "item_count")
 
@@ -397,11 +401,9 @@ def category_daily_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     whose ``category_id`` is missing takes its item's category from the
     other rows; items never seen with one stay in the null category.
 
-    The item-to-category table has one row per item. Spark broadcasts it
-    only while its measured size is under the broadcast threshold; above
-    that it is a shuffle join, where adaptive skew handling splits the hot
-    item's rows. The counts and distinct users combine map-side per
-    (category, day).
+    Only rows without a category are joined with the item-to-category table.
+    One shuffle by user and category then drops the copies and sums up each user's
+    day, which leaves one row per user, category and day to be counted.
     """
     log = read_table(spark, base_dir, "behavior_log")
     rows = log.where(F.col("ts").isNotNull() & F.col("behavior").isin(*KNOWN_BEHAVIORS)).select(
