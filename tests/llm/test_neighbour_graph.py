@@ -31,6 +31,40 @@ def test_walk_over_many_blocks_finds_nine_in_ten(spark, monkeypatch):
     assert all(abs(r["score"] - want[r["query_id"], r["vec_id"]]) < 1e-9 for r in hits)
 
 
+def test_blocks_are_full_however_many_tasks_number_the_nodes(spark, monkeypatch):
+    """A block for each of many small tasks would borrow nearly every vector of the table."""
+    numbers, build = [], neighbour_graph.neighbour_graph
+
+    def seen(nodes):
+        numbers.extend(r["node"] for r in nodes.collect())
+        return build(nodes)
+
+    monkeypatch.setattr(neighbour_graph, "neighbour_graph", seen)
+    many = {"spark.sql.shuffle.partitions": "23", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in many}
+    vectors = [(i, v.tolist()) for i, v in enumerate(np.random.default_rng(5).normal(size=(200, 8)))]
+    try:
+        for key, value in many.items():
+            spark.conf.set(key, value)
+        got = neighbour_graph.approximate_nearest(table(spark, vectors), F.col("vec_id") % 20 == 0).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert sorted(numbers) == list(range(200))
+    assert [tuple(r)[:3] for r in sorted(got)] == [r[:3] for r in slow(vectors, 20)]
+
+
+def test_long_vectors_that_all_others_are_linked_with(spark, monkeypatch):
+    monkeypatch.setattr(neighbour_graph, "BLOCK_BITS", 6)
+    rows = np.random.default_rng(6).normal(size=(600, 8))
+    rows[::100] *= 20
+    vectors = [(i, v.tolist()) for i, v in enumerate(rows)]
+    got = neighbour_graph.approximate_nearest(table(spark, vectors), F.col("vec_id") % 20 == 0).collect()
+    want = {(r[0], r[2]) for r in slow(vectors, 20)}
+    assert len(got) == len(want)
+    assert len(want & {(r["query_id"], r["vec_id"]) for r in got}) >= 0.9 * len(want)
+
+
 def test_copies_and_rows_that_take_no_part(spark):
     """Hundreds of equal vectors: the ones with the smallest ids are the nearest."""
     copies = [(i, [1.0, 2.0, 0.5]) for i in range(0, 300)]

@@ -38,6 +38,7 @@ STRAGGLERS = 0.005
 
 _NODES = "node long, v array<double>, ids array<long>, small binary"
 _LINKS = "node long, other long, score float"
+_PACKETS = "block long, node array<long>, small binary, worst array<float>, n_met array<long>, met array<long>"
 
 
 def _matrix(small: pd.Series) -> np.ndarray:
@@ -61,56 +62,93 @@ def _number(batches: Iterator[pa.RecordBatch], scale: float) -> Iterator[pa.Reco
         first += len(batch)
 
 
-def _link_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Link nodes with the best of those that happen to lie beside them, a block at a time."""
-    size = 1 << BLOCK_BITS
+def _without_gaps(nodes: DataFrame) -> DataFrame:
+    """Number the nodes on from task to task, so that blocks are full however many tasks there were."""
+    sizes = {r["task"]: r["count"] for r in nodes.groupBy(F.shiftright("node", 40).alias("task")).count().collect()}
+    before = np.cumsum([0, *(sizes.get(task, 0) for task in range(max(sizes, default=0)))])
+    return nodes.withColumn("node", F.get(F.lit(before), F.shiftright("node", 40).cast("int")) + F.col("node").bitwiseAND((1 << 40) - 1))
 
-    def close(held: pd.DataFrame) -> Iterator[pd.DataFrame]:
-        nodes, vectors = held["node"].to_numpy(), _matrix(held["small"])
-        for start in range(0, len(nodes), 512):
-            scores = vectors[start:start + 512] @ vectors.T
-            np.fill_diagonal(scores[:, start:], -np.inf)
-            near = _best(scores, min(LINKS, len(nodes) - 1))
-            yield pd.DataFrame({"node": np.repeat(nodes[start:start + 512], near.shape[1]), "other": nodes[near.ravel()],
-                                "score": np.take_along_axis(scores, near, 1).ravel()})
 
-    held = pd.DataFrame()
-    for batch in batches:
-        held = pd.concat([held, batch])
-        while len(held) >= size:
-            yield from close(held.iloc[:size])
-            held = held.iloc[size:]
-    if len(held):
-        yield from close(held)
+def _link_all(held: pd.DataFrame) -> pd.DataFrame:
+    """Link each node of a group with the best of the others."""
+    nodes, vectors = held["node"].to_numpy(), _matrix(held["small"])
+    parts = []
+    for start in range(0, len(nodes), 512):
+        scores = vectors[start:start + 512] @ vectors.T
+        np.fill_diagonal(scores[:, start:], -np.inf)
+        near = _best(scores, min(LINKS, len(nodes) - 1))
+        parts.append(pd.DataFrame({"node": np.repeat(nodes[start:start + 512], near.shape[1]), "other": nodes[near.ravel()],
+                                   "score": np.take_along_axis(scores, near, 1).ravel()}))
+    return pd.concat(parts)
 
 
 def _block_of(node: str | Column) -> Column:
     return F.shiftright(node, BLOCK_BITS)
 
 
+def _lend(batches: Iterator[pd.DataFrame], bits: int) -> Iterator[pd.DataFrame]:
+    """Pack nodes for the blocks that need them: one row for many vectors. Only its own block learns whom a node has met."""
+    for batch in batches:
+        for start in range(0, len(batch), 4096):
+            part = batch.iloc[start:start + 4096]
+            node, small, met = part["node"].to_numpy(), part["small"].to_numpy(), part["met"].to_numpy()
+            worst = part["worst"].fillna(-np.inf).to_numpy(np.float32)
+            sizes = np.array([len(m) for m in met])
+            rows = np.arange(len(part))
+            # Each pair of a block and a node once, by block.
+            blocks = np.concatenate([node, *met]) >> bits
+            blocks, places = np.divmod(np.unique(blocks * len(part) + np.concatenate([rows, np.repeat(rows, sizes)])), len(part))
+            packets = []
+            for at in np.split(np.arange(len(blocks)), np.flatnonzero(np.diff(blocks)) + 1):
+                block, there = blocks[at[0]], places[at]
+                own = node[there] >> bits == block
+                packets.append((block, node[there], b"".join(small[there]), worst[there], np.where(own, sizes[there], -1),
+                                np.concatenate([np.zeros(0, np.int64), *met[there[own]]])))
+            yield pd.DataFrame(packets, columns=["block", "node", "small", "worst", "n_met", "met"])
+
+
+def _unpack(packets: pd.DataFrame) -> pd.DataFrame:
+    """The nodes of a block's packets: node, small, worst, met (None: lent by another block)."""
+    parts = []
+    for node, small, worst, sizes, met in zip(packets["node"], packets["small"], packets["worst"], packets["n_met"], packets["met"]):
+        width = len(small) // len(node)
+        lists = np.full(len(node), None, object)
+        ends = np.cumsum(sizes.clip(min=0))
+        for i in np.flatnonzero(sizes >= 0):
+            lists[i] = met[ends[i] - sizes[i]:ends[i]]
+        parts.append(pd.DataFrame({"node": node, "small": [small[i:i + width] for i in range(0, len(small), width)], "worst": worst, "met": lists}))
+    return pd.concat(parts, ignore_index=True) if parts else pd.DataFrame({"node": [], "small": [], "worst": [], "met": []})
+
+
 def _hoods(nodes: DataFrame, graph: DataFrame) -> DataFrame:
-    """Per block its nodes with those they are linked with, either way, and the vectors of all these."""
-    links = graph.select("node", F.explode("near.other").alias("other"))
-    asked = Window.partitionBy("other").orderBy(F.xxhash64("node", "other"))
-    back = links.withColumn("n", F.row_number().over(asked)).where(F.col("n") <= LINKS) \
-        .select(F.col("other").alias("node"), F.col("node").alias("other"))
-    both = links.unionByName(back).groupBy("node").agg(F.collect_set("other").alias("met")).join(
-        graph.select("node", F.when(F.size("near") == LINKS, F.array_min("near.score")).alias("worst")), "node")
-    both = kept(both, "links")
-    lent = both.select(_block_of("node").alias("block"), F.explode("met").alias("node")).where(F.col("block") != _block_of("node")).distinct()
-    known = nodes.select("node", "small").join(both.select("node", "worst"), "node")
-    return known.join(lent, "node").select("block", "node", "small", "worst", F.lit(None).cast("array<long>").alias("met")).unionByName(
-        known.join(both.select("node", "met"), "node").select(_block_of("node").alias("block"), "node", "small", "worst", "met"))
+    """Per block packets of its nodes with those they are linked with, either way, and the vectors of all these.
+
+    A node lends its vector to the blocks of the nodes it is linked with. Of the links to it,
+    it answers ``LINKS``, so that a node that many are linked with is not sent everywhere.
+    """
+    own = graph.select("node", F.lit(None).cast("binary").alias("small"), "near", F.lit(None).cast("long").alias("back"))
+    links = graph.select(F.explode("near.other").alias("node"), F.col("node").alias("back"))
+    rows = own.unionByName(nodes.select("node", "small"), allowMissingColumns=True).unionByName(links, allowMissingColumns=True)
+    # A node's vector and its own links come first, then the links to it in a mixed order.
+    turn = Window.partitionBy("node").orderBy(F.when(F.col("back").isNotNull(), F.xxhash64("back", "node")).asc_nulls_first())
+    known = rows.withColumn("n", F.row_number().over(turn)).where(F.col("n") <= LINKS + 2).groupBy("node").agg(
+        F.first("small", ignorenulls=True).alias("small"), F.first("near", ignorenulls=True).alias("near"), F.collect_list("back").alias("back"))
+    met = F.array_union(F.coalesce("near.other", F.array().cast("array<long>")), "back")
+    bits = BLOCK_BITS
+    return known.select("node", "small", F.when(F.size("near") == LINKS, F.array_min("near.score")).alias("worst"), met.alias("met")) \
+        .mapInPandas(lambda batches: _lend(batches, bits), _PACKETS)
 
 
 def _met(hood: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted nodes, their vectors, and for the block's own nodes their number and places of those they met (-1: none)."""
+    """Sorted nodes, their vectors, and for the block's own nodes their number and places of those they met and that are here (-1: none)."""
     nodes = hood["node"].to_numpy()
     own = np.flatnonzero(hood["met"].notna())
     met = hood["met"].iloc[own].tolist()
     sizes = np.array([len(m) for m in met], np.int64)
     places = np.full((len(own), int(sizes.max(initial=0))), -1)
-    places[np.arange(places.shape[1]) < sizes[:, None]] = np.searchsorted(nodes, np.concatenate([*met, np.zeros(0, np.int64)]))
+    others = np.concatenate([*met, np.zeros(0, np.int64)])
+    found = np.searchsorted(nodes, others).clip(max=len(nodes) - 1)
+    places[np.arange(places.shape[1]) < sizes[:, None]] = np.where(nodes[found] == others, found, -1)
     return nodes, _matrix(hood["small"]), nodes[own], places
 
 
@@ -143,7 +181,7 @@ def _introduce(hood: pd.DataFrame) -> pd.DataFrame:
 def _best_links(links: DataFrame) -> DataFrame:
     """The ``LINKS`` best links of each node, and how many of them are new: node, near (score, other), new."""
     best = Window.partitionBy("node").orderBy(F.desc("score"), "other")
-    return links.groupBy("node", "other").agg(F.max("score").alias("score"), F.min("new").alias("new")) \
+    return links.repartition("node").groupBy("node", "other").agg(F.max("score").alias("score"), F.min("new").alias("new")) \
         .withColumn("n", F.row_number().over(best)).where(F.col("n") <= LINKS) \
         .groupBy("node").agg(F.collect_list(F.struct("score", "other")).alias("near"), F.sum("new").alias("new"))
 
@@ -151,12 +189,14 @@ def _best_links(links: DataFrame) -> DataFrame:
 def neighbour_graph(nodes: DataFrame) -> DataFrame:
     """The best links of each node found by rounds of introductions: node, near (score, other)."""
     small = nodes.select("node", "small")
+    blocks = (nodes.count() >> BLOCK_BITS) + 1
     # Neighbours in order resemble each other; a second, mixed order links distant blocks.
-    started = small.mapInPandas(_link_all, _LINKS).unionByName(
-        small.repartition(F.xxhash64("node")).mapInPandas(_link_all, _LINKS))
+    started = small.groupBy(_block_of("node")).applyInPandas(_link_all, _LINKS)
+    if blocks > 1:
+        started = started.unionByName(small.groupBy(F.pmod(F.xxhash64("node"), F.lit(blocks))).applyInPandas(_link_all, _LINKS))
     graph = kept(_best_links(started.withColumn("new", F.lit(1))), "graph")
     for _ in range(ROUNDS):
-        proposed = _hoods(nodes, graph).groupBy("block").applyInPandas(_introduce, _LINKS)
+        proposed = _hoods(nodes, graph).groupBy("block").applyInPandas(lambda packets: _introduce(_unpack(packets)), _LINKS)
         held = graph.select("node", F.explode("near").alias("x")).select("node", "x.other", "x.score", F.lit(0).alias("new"))
         graph = kept(_best_links(proposed.withColumn("new", F.lit(1)).unionByName(held)), "graph")
         new, total = graph.agg(F.sum("new"), F.sum(F.size("near"))).first()
@@ -189,24 +229,30 @@ def walk(nodes: DataFrame, graph: DataFrame, starts: DataFrame) -> DataFrame:
     of every block, whose number grows with the table.
     """
     hoods = kept(_hoods(nodes, graph), "neighbourhoods")
-    small = nodes.select(F.col("node").alias("query"), "small")
-    pool = starts.select("query", F.col("query").alias("node"), F.lit(float("inf")).cast("float").alias("score"), F.lit(False).alias("visited"))
+    small = kept(starts.join(nodes.select(F.col("node").alias("query"), "small"), "query"), "askers")
+    itself = F.struct(F.lit(float("inf")).cast("float").alias("score"), F.col("query").alias("node"), F.lit(False).alias("visited"))
+    linked = F.transform("near", lambda x: F.struct(x.score.alias("score"), x.other.alias("node"), F.lit(False).alias("visited")))
+    pool = starts.join(graph.select(F.col("node").alias("query"), "near"), "query", "left") \
+        .select("query", F.sort_array(F.concat(F.array(itself), F.coalesce(linked, F.array())), asc=False).alias("pool"))
     best = Window.partitionBy("query").orderBy(F.desc("score"), "node")
-    whole = Window.partitionBy("query")
-    turn = Window.partitionBy("query", "visited").orderBy(F.desc("score"), "node")
     while True:
-        known = pool.withColumn("least", F.when(F.count(F.lit(1)).over(whole) == BEAM, F.min("score").over(whole))) \
-            .withColumn("now", ~F.col("visited") & (F.col("least").isNotNull() | (F.row_number().over(turn) <= FIRST_VISITS)))
-        asking = known.where("now").groupBy("query", _block_of("node").alias("block")) \
-            .agg(F.collect_list("node").alias("visits"), F.max("least").alias("least")).join(small, "query")
-        found = asking.groupBy("block").cogroup(hoods.groupBy("block")).applyInPandas(_visit, "query long, node long, score float")
-        pool = kept(known.select("query", "node", "score", (F.col("visited") | F.col("now")).alias("visited"))
-                    .unionByName(found.withColumn("visited", F.lit(False)))
+        unvisited = F.filter("pool", lambda x: ~x.visited).node
+        full = F.size("pool") == BEAM
+        known = pool.select("query", "pool", F.when(full, F.array_min("pool.score")).alias("least"),
+                            F.when(full, unvisited).otherwise(F.slice(unvisited, 1, FIRST_VISITS)).alias("now"))
+        asking = known.join(small, "query").withColumn("block", F.explode(F.array_distinct(F.transform("now", _block_of)))) \
+            .select("block", "query", "small", "least", F.filter("now", lambda x: _block_of(x) == F.col("block")).alias("visits"))
+        found = asking.groupBy("block").cogroup(hoods.groupBy("block")).applyInPandas(
+            lambda asks, packets: _visit(asks, _unpack(packets)) if len(asks) else _visit(asks, asks), "query long, node long, score float")
+        held = known.select("query", "now", F.explode("pool").alias("x")) \
+            .select("query", "x.node", "x.score", (F.col("x.visited") | F.array_contains("now", F.col("x.node"))).alias("visited"))
+        pool = kept(held.unionByName(found.withColumn("visited", F.lit(False))).repartition("query")
                     .groupBy("query", "node").agg(F.max("score").alias("score"), F.max("visited").alias("visited"))
-                    .withColumn("n", F.row_number().over(best)).where(F.col("n") <= BEAM).drop("n"), "pool")
-        left, total = pool.agg(F.count_if(~F.col("visited")), F.count(F.lit(1))).first()
-        if left <= STRAGGLERS * total:
-            return pool
+                    .withColumn("n", F.row_number().over(best)).where(F.col("n") <= BEAM)
+                    .groupBy("query").agg(F.sort_array(F.collect_list(F.struct("score", "node", "visited")), asc=False).alias("pool")), "pool")
+        left, total = pool.agg(F.sum(F.size(unvisited)), F.sum(F.size("pool"))).first()
+        if (left or 0) <= STRAGGLERS * (total or 0):
+            return pool.select("query", F.explode("pool").alias("x")).select("query", "x.node", "x.score")
 
 
 def approximate_nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
@@ -233,8 +279,8 @@ def approximate_nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> Da
         .groupBy("v").agg(F.sort_array(F.collect_list("vec_id")).alias("ids"))
     signs = F.transform(F.slice("v", 1, 16), lambda x: x > 0)
     scale = float(shape["top"])
-    nodes = kept(different.repartitionByRange(signs).sortWithinPartitions(signs)
-                 .mapInArrow(lambda batches: _number(batches, scale), _NODES), "nodes")
+    nodes = _without_gaps(kept(different.repartitionByRange(signs).sortWithinPartitions(signs)
+                               .mapInArrow(lambda batches: _number(batches, scale), _NODES), "nodes"))
     queries = kept(rows.where("asks").select("vec_id", "v").join(nodes.select("v", "node"), "v").select("vec_id", "node"), "queries")
     pool = walk(nodes, neighbour_graph(nodes), queries.select(F.col("node").alias("query")).distinct())
     other = nodes.select("node", F.col("v").alias("w"), "ids")
